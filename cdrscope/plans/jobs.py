@@ -239,9 +239,9 @@ def element_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     volume = recs.groupBy("bras", "dslam").agg(F.count(F.lit(1)).alias("records"))
     open_counts = sessions.sessions_per_element(sessions.active_sessions(recs)) \
         .withColumnRenamed("sessions", "open_sessions")
-    scores = anomalies.sigma_scores(recs, DEFAULT_ANOMALY)
+    scores = anomalies.sigma_scores_exact(recs, DEFAULT_ANOMALY)
     score_summary = scores.groupBy("bras", "dslam").agg(
-        F.count_if(F.abs("sigma") > F.lit(DEFAULT_ANOMALY.sigma_threshold)).alias("anomaly_events"),
+        F.count_if(anomalies.is_event(scores, DEFAULT_ANOMALY.sigma_threshold)).alias("anomaly_events"),
         F.max(F.abs("sigma")).alias("max_abs_sigma"))
     return (volume
             .join(open_counts, ["bras", "dslam"], "left")
