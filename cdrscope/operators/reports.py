@@ -211,7 +211,9 @@ def rate_history_document(stats: DataFrame, dslam: str) -> DataFrame:
     The document holds one DSLAM's points, oldest first.
     """
     as_of = table_as_of(stats)
-    points = stats.filter(F.col("dslam") == F.lit(dslam)).agg(_joined_in_order(
-        _json_items(age_seconds(as_of), F.col("cdr_rate")), F.col("time_millis"))).scalar()
+    rows = stats.filter(F.col("dslam") == F.lit(dslam)) \
+        .select(age_seconds(as_of).alias("age_seconds"), "cdr_rate", "time_millis")
+    points = rows.agg(_joined_in_order(
+        _json_items(F.col("age_seconds"), F.col("cdr_rate")), F.col("time_millis"))).scalar()
     return _document(stats, F.lit('{"cdrRates":['), points, F.lit('],"dslam":'),
                      F.lit(json.dumps(dslam)), F.lit("}"))
