@@ -98,6 +98,12 @@ def stats_from_counters(counters: DataFrame, bucket_seconds: int = 120,
     return counters.select(*_stats_columns(previous, bucket_seconds, min_records))
 
 
+def stats_from_previous(counters: DataFrame, previous_total: Column,
+                        params: StatsParams = StatsParams()) -> DataFrame:
+    """Statistics of counters whose previous busy bucket's total is already known."""
+    return counters.select(*_stats_columns(previous_total, params.bucket_seconds, params.min_records))
+
+
 def cdr_stats(records: DataFrame, params: StatsParams = StatsParams(),
               time_col: str = "last_update") -> DataFrame:
     """The statistics rows for enriched records (see :mod:`cdrscope.operators.topology`)."""

@@ -74,3 +74,28 @@ def scratch_path(spark: SparkSession, name: str, fallback_parent: str | None = N
     """A fresh folder under the checkpoint root for one intermediate table."""
     return os.path.join(checkpoint_root(spark, fallback_parent),
                         f"{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED_TO: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Streaming ``foreachBatch`` functions and pandas state handlers run in
+    Python worker processes.  When the package is not installed on the
+    workers (for example when run from a source checkout), a zip of it is
+    added with ``addPyFile`` once per Spark context.
+    """
+    context = spark.sparkContext
+    if id(context) in _SHIPPED_TO:
+        return
+    import shutil
+    import tempfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="cdrscope-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "cdrscope"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    context.addPyFile(archive)
+    _SHIPPED_TO.add(id(context))

@@ -33,11 +33,13 @@ def _day(time_millis: str = "time_millis"):
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet result table, or ``None`` when nothing was written there yet."""
+    """A Parquet result table, or ``None`` when no rows were written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        message = str(exc)
+        if any(code in message for code in ("PATH_NOT_FOUND", "Path does not exist",
+                                              "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
