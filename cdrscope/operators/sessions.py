@@ -79,11 +79,22 @@ def session_monitor(records: DataFrame, bucket_seconds: int = 120,
     """Open sessions per element at the end of the data.
 
     ``time_millis`` is the end of the bucket holding the latest
-    ``last_update`` of the input (a scalar subquery, computed once).
+    ``last_update`` of the input.  No record is later than its session's
+    deciding record, so that time comes from the deciding records already
+    computed: per element the latest deciding time, then the maximum over
+    elements in a window whose single partition holds one row per element.
     """
-    as_of = records.agg(F.max(bucket_end_millis("last_update", bucket_seconds))).scalar()
-    counts = sessions_per_element(active_sessions(records, by_arrival))
-    return counts.select(as_of.alias("time_millis"), "bras", "dslam", "sessions")
+    decided = deciding_records(records, by_arrival)
+    per_element = decided.groupBy(*ELEMENT).agg(
+        F.count_if("is_open").alias("sessions"),
+        F.max("last_update").alias("latest"))
+    if by_arrival:
+        # In arrival order the deciding record need not be a session's latest.
+        as_of = records.agg(F.max(bucket_end_millis("last_update", bucket_seconds))).scalar()
+    else:
+        as_of = bucket_end_millis(F.max("latest").over(Window.partitionBy()), bucket_seconds)
+    return (per_element.select(as_of.alias("time_millis"), "bras", "dslam", "sessions")
+            .filter(F.col("sessions") > 0))
 
 
 def session_count_history(records: DataFrame, bucket_seconds: int = 120) -> DataFrame:

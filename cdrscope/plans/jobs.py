@@ -231,21 +231,22 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def element_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health line per element: records, open sessions, sigma events.
 
-    The three parts are aggregated by element and joined on it; Spark keeps
-    their hash partitioning on ``(bras, dslam)``, so the joins add no
-    shuffle of their own.
+    Every bucket with records is scored as its own target, so an element's
+    record count is the sum of the scored buckets' own totals: volume,
+    events and the largest score come from one aggregation of the scores,
+    and the records are scanned once for the counters and once (other
+    columns) for the sessions.
     """
     recs = _records(spark, data_dir)
-    volume = recs.groupBy("bras", "dslam").agg(F.count(F.lit(1)).alias("records"))
     open_counts = sessions.sessions_per_element(sessions.active_sessions(recs)) \
         .withColumnRenamed("sessions", "open_sessions")
     scores = anomalies.sigma_scores_exact(recs, DEFAULT_ANOMALY)
-    score_summary = scores.groupBy("bras", "dslam").agg(
+    summary = scores.groupBy("bras", "dslam").agg(
+        F.sum(anomalies.BUCKET_TOTAL).cast("bigint").alias("records"),
         F.count_if(anomalies.is_event(scores, DEFAULT_ANOMALY.sigma_threshold)).alias("anomaly_events"),
         F.max(F.abs("sigma")).alias("max_abs_sigma"))
-    return (volume
+    return (summary
             .join(open_counts, ["bras", "dslam"], "left")
-            .join(score_summary, ["bras", "dslam"], "left")
             .select("bras", "dslam", "records",
                     F.coalesce("open_sessions", F.lit(0)).cast("bigint").alias("open_sessions"),
                     F.coalesce("anomaly_events", F.lit(0)).cast("bigint").alias("anomaly_events"),

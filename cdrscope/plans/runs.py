@@ -104,7 +104,7 @@ def run_anomaly_job(spark: SparkSession, source: str, out_dir: str,
     records = run_ingest(spark, source, paths["records"], paths["quarantine"])
     sinks.write_snapshot(sessions.session_monitor(records, params.bucket_seconds), paths["session_counts"])
     counters = rates.cdr_counters(records, params.bucket_seconds)
-    scores = anomalies.sigma_scores_from_counters(counters, params)
+    scores = anomalies.sigma_scores_from_counters(counters, params, anomalies.latest_bucket(counters))
     sinks.write_snapshot(scores.select(*anomalies.SCORE_COLUMNS), paths["scores"])
     sinks.write_snapshot(anomaly_log(counters, scores, params, debounce), paths["event_log"])
     return paths
