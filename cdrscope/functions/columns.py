@@ -21,7 +21,7 @@ ATM_SLOT_SHIFT = 16
 ATM_MARKER = "atm"
 
 # Characters with codes 0-32 are stripped from both ends of every field.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CHARACTERS = "".join(chr(code) for code in range(33))
 _INTEGER = r"^[+-]?[0-9]+$"
 
 MILLIS = 1000
@@ -34,7 +34,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_control(c: str | Column) -> Column:
     """Remove characters with codes 0-32 from both ends of a string."""
-    return F.regexp_replace(col_of(c), _EDGE_CONTROL, "")
+    return F.btrim(col_of(c), F.lit(EDGE_CHARACTERS))
 
 
 def parse_long(c: str | Column) -> Column:
@@ -79,10 +79,6 @@ def bucket_end_millis(ts: str | Column, bucket_seconds: int) -> Column:
     return F.floor((us - F.pmod(us, width) + width) / F.lit(MILLIS)).cast("bigint")
 
 
-def bucket_end_from_start_millis(start_millis: Column, bucket_seconds: int) -> Column:
-    return start_millis + F.lit(int(bucket_seconds) * MILLIS)
-
-
 def age_seconds(as_of_millis: Column, time_millis: str | Column = "time_millis") -> Column:
     """Whole seconds from ``time_millis`` to ``as_of_millis``, truncated toward zero."""
     return div_toward_zero(as_of_millis - col_of(time_millis), MILLIS)

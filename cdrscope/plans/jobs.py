@@ -44,7 +44,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_source.cdr_parse(_lines(spark, data_dir))
+    return line_source.cdr_parse(line_source.spread_for_parsing(_lines(spark, data_dir)))
 
 
 # --- ingest -----------------------------------------------------------------
@@ -56,7 +56,7 @@ def cdr_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdr_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per record file and reason."""
-    return line_source.reject_counts(_lines(spark, data_dir))
+    return line_source.reject_counts(line_source.spread_for_parsing(_lines(spark, data_dir)))
 
 
 def archive_time_slice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def run_ingest(spark: SparkSession, source: str, records_path: str, quarantine_p
     """
     use_utc(spark)
     checkpoint_root(spark, fallback_parent=os.path.dirname(records_path.rstrip("/")))
-    validated = line_source.validate_lines(read_lines(spark, source)).checkpoint()
+    lines = line_source.spread_for_parsing(read_lines(spark, source))
+    validated = line_source.validate_lines(lines).checkpoint()
     sinks.replace_table(line_source.accepted_records(validated), records_path)
     sinks.replace_table(line_source.rejected_lines(validated), quarantine_path)
     return spark.read.parquet(records_path)

@@ -16,6 +16,9 @@ termination cause that is empty before stripping becomes ``none``.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,16 +63,36 @@ def cdr_scan(spark: SparkSession, folder: str, stream: bool = False,
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's cores when the scan has fewer splits.
+
+    Parsing is CPU work per line.  A large input already arrives in many
+    splits and is left alone; a small input held in a few files (or one
+    Parquet row group) is redistributed round-robin so that every core
+    parses.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their stripped fields and ``reject_reason`` (null when accepted)."""
-    parts = F.split(F.coalesce(F.col("line"), F.lit("")), ",", -1)
-    fields = {name: strip_control(F.get(parts, i)) for i, name in enumerate(FIELD_NAMES)}
-    raw_cause = F.get(parts, FIELD_COUNT - 1)
-    numbers = {name: parse_long(fields[name]) for name in NUMBER_FIELDS}
-    times = {name: parse_time(fields[name]) for name in TIME_FIELDS}
-    reason = (F.when(F.size(parts) != FIELD_COUNT, F.lit("field_count"))
-              .when(F.greatest(*[numbers[n].isNull() for n in NUMBER_FIELDS]), F.lit("bad_number"))
-              .when(F.greatest(*[times[n].isNull() for n in TIME_FIELDS]), F.lit("bad_timestamp")))
+    """Lines with their stripped fields and ``reject_reason`` (null when accepted).
+
+    Three projections: split once, strip each field once, then type the
+    fields.  Keeping them apart stops Catalyst from inlining the split and
+    the stripping into every expression that uses them.
+    """
+    split = lines.select("file_name", "line_no", "line",
+                         F.split(F.coalesce(F.col("line"), F.lit("")), ",", -1).alias("_parts"))
+    stripped = split.select(
+        "file_name", "line_no", "line",
+        F.size("_parts").alias("_count"),
+        F.get(F.col("_parts"), FIELD_COUNT - 1).alias("_raw_cause"),
+        *[strip_control(F.get(F.col("_parts"), i)).alias(name) for i, name in enumerate(FIELD_NAMES)])
+    numbers = {name: parse_long(name) for name in NUMBER_FIELDS}
+    times = {name: parse_time(name) for name in TIME_FIELDS}
     typed = []
     for name in FIELD_NAMES:
         if name in numbers:
@@ -77,11 +100,17 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         elif name in times:
             typed.append(times[name].alias(name))
         elif name == "termination_cause":
-            typed.append(F.when(F.length(raw_cause) == 0, F.lit(EMPTY_CAUSE))
-                         .otherwise(fields[name]).alias(name))
+            typed.append(F.when(F.length("_raw_cause") == 0, F.lit(EMPTY_CAUSE))
+                         .otherwise(F.col(name)).alias(name))
         else:
-            typed.append(fields[name].alias(name))
-    return lines.select("file_name", "line_no", "line", *typed, reason.alias("reject_reason"))
+            typed.append(F.col(name))
+    converted = stripped.select("file_name", "line_no", "line", "_count", *typed)
+    bad_number = reduce(operator.or_, [F.col(n).isNull() for n in NUMBER_FIELDS])
+    bad_time = reduce(operator.or_, [F.col(n).isNull() for n in TIME_FIELDS])
+    reason = (F.when(F.col("_count") != FIELD_COUNT, F.lit("field_count"))
+              .when(bad_number, F.lit("bad_number"))
+              .when(bad_time, F.lit("bad_timestamp")))
+    return converted.select("file_name", "line_no", "line", *FIELD_NAMES, reason.alias("reject_reason"))
 
 
 def accepted_records(validated: DataFrame) -> DataFrame:
