@@ -11,24 +11,34 @@ are published.  The state holds one small row per session, is checkpointed
 with the query, and never times out (a closed session must remember its
 close, or a late start would reopen it).
 
-Python runs once per session key and batch, on Arrow batches; everything
-else is built-in aggregation.
+With the RocksDB state store (the default of :func:`cdrscope.session.build_session`)
+sessions are handled in hash buckets with a map state per bucket, so Python
+runs once per bucket and batch; other state stores fall back to one call
+per session.  Everything else is built-in aggregation.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cdrscope.session import ship_package
 from cdrscope.operators import topology
 from cdrscope.sources import sinks
 
+# The state handlers below are shipped to Python workers by value, so the
+# workers do not need this package installed (some worker processes do not
+# see files added with ``addPyFile``).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_SCHEMA = "bras string, dslam string, delta int"
 STATE_SCHEMA = ("ts long, not_start boolean, nas_port long, bras string, dslam string, "
                 "is_open boolean")
@@ -68,13 +78,74 @@ def session_deltas(session_id: tuple, batches: Iterator[pd.DataFrame],
     key, bras, dslam, is_open = best
     state.update((key[0], key[1], None if key[2] == _MIN_LONG else key[2], bras, dslam, is_open))
     if rows:
-        out = pd.DataFrame(rows, columns=["bras", "dslam", "delta"])
-        out["delta"] = out["delta"].astype("int32")
-        yield out
+        yield _delta_frame(rows)
+
+
+class SessionBucketProcessor(StatefulProcessor):
+    """State handler for a bucket of sessions, with one map entry per session.
 
+    Each call receives the batch's records of one hash bucket of session
+    ids; it keeps only each session's best record of the batch (vectorised
+    in pandas), compares it with the session's stored deciding record and
+    emits the deltas.  The map state is keyed by session id, so the state
+    store reads and writes only the sessions present in the batch.
+    """
 
-def session_changes(records: DataFrame) -> DataFrame:
-    """Per-element ``+1``/``-1`` deltas of open sessions, from a record stream."""
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.sessions = handle.getMapState("sessions", "session_id string", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [pdf for pdf in rows if not pdf.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf["_port"] = pdf["nas_port"].fillna(_MIN_LONG).astype("int64")
+        pdf["_bras"] = pdf["bras"].fillna("")
+        best = (pdf.sort_values(["session_id", "ts", "not_start", "_port", "_bras"], kind="stable")
+                .drop_duplicates("session_id", keep="last"))
+        out = []
+        for sid, ts, not_start, port, bras_key, bras, dslam, is_open in zip(
+                best["session_id"].tolist(), best["ts"].tolist(), best["not_start"].tolist(),
+                best["_port"].tolist(), best["_bras"].tolist(), best["bras"].tolist(),
+                best["dslam"].tolist(), best["is_open"].tolist()):
+            new_key = (int(ts), bool(not_start), int(port), bras_key)
+            old = self.sessions.getValue((sid,))
+            if old is not None:
+                if new_key <= _order_key(old[0], old[1], old[2], old[3]):
+                    continue
+                if old[5]:
+                    out.append((old[3], old[4], -1))
+            if is_open:
+                out.append((bras, dslam, 1))
+            self.sessions.updateValue((sid,), (new_key[0], new_key[1],
+                                               None if port == _MIN_LONG else new_key[2],
+                                               bras, dslam, bool(is_open)))
+        if out:
+            yield _delta_frame(out)
+
+    def close(self) -> None:
+        pass
+
+
+def _delta_frame(rows: list[tuple]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["bras", "dslam", "delta"])
+    out["delta"] = out["delta"].astype("int32")
+    return out
+
+
+def uses_rocksdb(spark: SparkSession) -> bool:
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") or ""
+    return "RocksDB" in provider
+
+
+def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Per-element ``+1``/``-1`` deltas of open sessions, from a record stream.
+
+    With the RocksDB state store, sessions are grouped into hash buckets
+    (``buckets``, by default four per shuffle partition) handled by
+    :class:`SessionBucketProcessor`, so Python runs once per bucket and
+    batch.  Otherwise :func:`session_deltas` runs once per session.
+    """
     enriched = topology.topology_enrich(records.filter(F.col("session_id").isNotNull()))
     keyed = enriched.select(
         "session_id",
@@ -82,6 +153,13 @@ def session_changes(records: DataFrame) -> DataFrame:
         F.coalesce(F.col("state") != F.lit("A"), F.lit(True)).alias("not_start"),
         "nas_port", "bras", "dslam",
         F.coalesce(F.col("state") == F.lit("A"), F.lit(False)).alias("is_open"))
+    spark = records.sparkSession
+    if uses_rocksdb(spark):
+        if buckets is None:
+            buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bucketed = keyed.withColumn("bucket", F.pmod(F.xxhash64("session_id"), F.lit(int(buckets))))
+        return bucketed.groupBy("bucket").transformWithStateInPandas(
+            SessionBucketProcessor(), DELTA_SCHEMA, "append", "None")
     return keyed.groupBy("session_id").applyInPandasWithState(
         session_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
