@@ -53,8 +53,11 @@ def read_stats_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_stats(new_stats: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Every new row, plus one copy of each stored row whose key has no new row."""
-    new_rows = new_stats.select(*STATS_COLUMNS)
+    """Every new row, plus one copy of each stored row whose key has no new row.
+
+    Copies among the new rows (a retried input) collapse to one per key.
+    """
+    new_rows = new_stats.select(*STATS_COLUMNS).dropDuplicates(STATS_KEY)
     if stored is None:
         return new_rows
     kept = (stored.select(*STATS_COLUMNS)
