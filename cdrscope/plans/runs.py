@@ -8,6 +8,7 @@ the sinks of :mod:`cdrscope.sources.sinks`:
 * ``run_session_monitor`` – current open-session counts replacing the old ones;
 * ``run_main_job``        – ingest, statistics and session counts in one run;
 * ``run_anomaly_job``     – ingest, then count, score and event-log snapshots;
+* ``run_anomaly_monitor`` – the same snapshots from typed records;
 * ``run_stats_upsert`` / ``run_stats_dedup`` – history maintenance;
 * ``run_time_slices``     – an archive of lines cut into slice folders;
 * ``run_reports``         – the three JSON report documents.
@@ -101,8 +102,21 @@ def run_anomaly_job(spark: SparkSession, source: str, out_dir: str,
     ``session_counts`` and ``scores`` are CSV, ``event_log`` is JSON lines;
     each replaces the snapshot at the same path.
     """
-    paths = _paths(out_dir, "records", "quarantine", "session_counts", "scores", "event_log")
+    paths = _paths(out_dir, "records", "quarantine")
     records = run_ingest(spark, source, paths["records"], paths["quarantine"])
+    paths.update(run_anomaly_monitor(spark, records, out_dir, params, debounce))
+    return paths
+
+
+def run_anomaly_monitor(spark: SparkSession, records: DataFrame, out_dir: str,
+                        params: anomalies.AnomalyParams = anomalies.AnomalyParams(),
+                        debounce: bool = False) -> dict[str, str]:
+    """Snapshots of enriched ``records``: session counts, scores and the event log.
+
+    ``session_counts`` and ``scores`` are CSV, ``event_log`` is JSON lines;
+    each replaces the snapshot at the same path.
+    """
+    paths = _paths(out_dir, "session_counts", "scores", "event_log")
     sinks.write_snapshot(sessions.session_monitor(records, params.bucket_seconds), paths["session_counts"])
     counters = rates.cdr_counters(records, params.bucket_seconds)
     scores = anomalies.sigma_scores_from_counters(counters, params, anomalies.latest_bucket(counters))

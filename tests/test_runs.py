@@ -129,3 +129,15 @@ def test_report_documents(spark, scratch_dir):
     assert history_doc["dslam"] == "10.0.7.254/2"
     rows = jobs.rate_history_report(spark, _dir("sf0.01"), dslam="10.0.7.254/2").collect()
     assert [tuple(p) for p in history_doc["cdrRates"]] == [tuple(r) for r in rows]
+
+
+def test_anomaly_monitor_snapshots_from_records(spark, scratch_dir):
+    records = jobs.topology_enrich(spark, _dir("sf0.01"))
+    paths = runs.run_anomaly_monitor(spark, records, scratch_dir, debounce=True)
+    log = spark.read.schema("bras string, dslam string, events array<struct<time_millis:bigint,sigma:double>>") \
+        .json(paths["event_log"])
+    assert _rows(log) == _rows(jobs.anomaly_monitor_debounced(spark, _dir("sf0.01")))
+    scores = spark.read.schema("bras string, dslam string, time_millis bigint, cdr_rate double, "
+                               "mean double, stdev double, sigma double").option("header", True) \
+        .csv(paths["scores"])
+    assert scores.count() == jobs.sigma_scores(spark, _dir("sf0.01")).count()
