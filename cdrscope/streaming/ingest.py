@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdrscope.session import ship_package
 from cdrscope.sources import lines as line_source
-from cdrscope.streaming.batches import read_batches, write_batch
+from cdrscope.streaming.batches import read_batches, start_writer, write_batch
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -38,14 +38,13 @@ class IngestStep:
 
 
 def start_ingest(lines: DataFrame, out_dir: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True,
+                 processing_seconds: int | None = None) -> StreamingQuery:
     """Run the ingest over a stream of ``(file_name, line_no, line)`` rows."""
     ship_package(lines.sparkSession)
     writer = (lines.writeStream.foreachBatch(IngestStep(out_dir))
               .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_writer(writer, available_now, processing_seconds)
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:

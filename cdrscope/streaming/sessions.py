@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cdrscope.session import ship_package
+from cdrscope.streaming.batches import start_writer
 from cdrscope.operators import topology
 from cdrscope.sources import sinks
 
@@ -187,15 +188,14 @@ class PublishCounts:
 
 def start_session_counts(records: DataFrame, out_path: str, checkpoint: str,
                          by: tuple[str, ...] = ("bras", "dslam"), echo: bool = False,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                 processing_seconds: int | None = None) -> StreamingQuery:
     """Keep ``out_path`` replaced with the live counts after every batch."""
     ship_package(records.sparkSession)
     writer = (stream_session_counts(records, by).writeStream.outputMode("complete")
               .foreachBatch(PublishCounts(out_path, echo))
               .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_writer(writer, available_now, processing_seconds)
 
 
 def read_counts(spark: SparkSession, out_path: str) -> DataFrame:
