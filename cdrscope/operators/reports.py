@@ -4,8 +4,10 @@ The three operator views are: the latest session snapshot (per DSLAM, per
 BRAS and as a topology tree), rate-change events with their age and DSLAM
 id, and one DSLAM's rate history.  Ages count from the newest row of the
 table read (``as_of``), not from the wall clock, so a report is
-reproducible.  ``as_of`` and the latest snapshot time are scalar subqueries
-that Spark evaluates once and inlines as constants.
+reproducible; an explicit ``as_of_millis`` (for example the wall clock of a
+live dashboard) can be passed instead.  ``as_of`` and the latest snapshot
+time are scalar subqueries that Spark evaluates once and inlines as
+constants.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ ROOT_NODE = "Global"
 LEVEL_COLUMNS = {-2: "level_m2", -1: "level_m1", 1: "level_p1", 2: "level_p2"}
 
 
-def table_as_of(table: DataFrame) -> Column:
-    """The greatest ``time_millis`` of a table, as a scalar subquery."""
+def table_as_of(table: DataFrame, as_of_millis: int | None = None) -> Column:
+    """The report time: ``as_of_millis`` when given, else the table's newest ``time_millis``."""
+    if as_of_millis is not None:
+        return F.lit(int(as_of_millis)).cast("bigint")
     return table.agg(F.max("time_millis")).scalar()
 
 
@@ -95,55 +99,55 @@ def change_level(rate_change: Column, strong_rise: bool = False) -> Column:
     return level.when(rate_change > 0.25, F.lit(1))
 
 
-def rate_change_events(stats: DataFrame, strong_rise: bool = False) -> DataFrame:
+def rate_change_events(stats: DataFrame, strong_rise: bool = False, as_of_millis: int | None = None) -> DataFrame:
     """Stored statistics rows that are rate events, with age and level."""
-    as_of = table_as_of(stats)
+    as_of = table_as_of(stats, as_of_millis)
     return (stats.select(age_seconds(as_of).alias("age_seconds"), "bras", "dslam",
                          change_level(F.col("rate_change"), strong_rise).alias("level"))
             .filter(F.col("level").isNotNull())
             .select("age_seconds", "bras", "dslam", F.col("level").cast("int").alias("level")))
 
 
-def rate_events_report(stats: DataFrame, strong_rise: bool = False) -> DataFrame:
+def rate_events_report(stats: DataFrame, strong_rise: bool = False, as_of_millis: int | None = None) -> DataFrame:
     """Rate events with their DSLAM id (a join to the small DSLAM index)."""
-    events = rate_change_events(stats, strong_rise)
+    events = rate_change_events(stats, strong_rise, as_of_millis)
     index = dslam_index(stats)
     return (events.join(index, "dslam", "inner")
             .select("age_seconds", "dslam_id", "dslam", "level"))
 
 
-def event_series(stats: DataFrame, strong_rise: bool = False) -> DataFrame:
+def event_series(stats: DataFrame, strong_rise: bool = False, as_of_millis: int | None = None) -> DataFrame:
     """One row per event, its DSLAM id in the column of its level, nulls elsewhere.
 
     A pivot without a shuffle: four conditional columns.
     """
-    events = rate_events_report(stats, strong_rise)
+    events = rate_events_report(stats, strong_rise, as_of_millis)
     return events.select(
         "age_seconds",
         *[F.when(F.col("level") == lvl, F.col("dslam_id")).cast("int").alias(name)
           for lvl, name in LEVEL_COLUMNS.items()])
 
 
-def rate_history(stats: DataFrame, dslam: str) -> DataFrame:
+def rate_history(stats: DataFrame, dslam: str, as_of_millis: int | None = None) -> DataFrame:
     """One DSLAM's stored rate, oldest first, with each point's age."""
-    as_of = table_as_of(stats)
+    as_of = table_as_of(stats, as_of_millis)
     return (stats.filter(F.col("dslam") == F.lit(dslam))
             .select(age_seconds(as_of).alias("age_seconds"), "cdr_rate", "time_millis")
             .orderBy("time_millis")
             .select("age_seconds", "cdr_rate"))
 
 
-def stats_freshness(stats: DataFrame) -> DataFrame:
+def stats_freshness(stats: DataFrame, as_of_millis: int | None = None) -> DataFrame:
     """Per element: its newest statistics time and its age against the table's newest."""
-    as_of = table_as_of(stats)
+    as_of = table_as_of(stats, as_of_millis)
     return (stats.groupBy(*ELEMENT).agg(F.max("time_millis").alias("last_time_millis"))
             .select("bras", "dslam", "last_time_millis",
                     age_seconds(as_of, "last_time_millis").alias("age_seconds")))
 
 
-def event_drilldown(stats: DataFrame, dslam_id: int) -> DataFrame:
+def event_drilldown(stats: DataFrame, dslam_id: int, as_of_millis: int | None = None) -> DataFrame:
     """Resolve a DSLAM id to its DSLAM and return that DSLAM's stored rate history."""
-    as_of = table_as_of(stats)
+    as_of = table_as_of(stats, as_of_millis)
     chosen = dslam_index(stats).filter(F.col("dslam_id") == F.lit(dslam_id)).select("dslam")
     return (stats.join(chosen, "dslam", "left_semi")
             .select("dslam", age_seconds(as_of).alias("age_seconds"), "cdr_rate"))

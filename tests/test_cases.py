@@ -343,3 +343,13 @@ def test_time_slices_worked_example(spark):
 def _format(seconds):
     import datetime as dt
     return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_reports_accept_an_explicit_as_of(spark):
+    stats = spark.createDataFrame([(1000, "b1", "b1/2", 0.5, -0.6, 1.0, 0.0), (61000, "b1", "b1/2", 0.5, 0.3, 1.0, 0.0)],
+                                  "time_millis long, bras string, dslam string, cdr_rate double, "
+                                  "rate_change double, start_ratio double, short_stop_ratio double")
+    ages = sorted(r.age_seconds for r in reports.rate_change_events(stats, as_of_millis=121500).collect())
+    assert ages == [60, 120]
+    assert [r.age_seconds for r in reports.stats_freshness(stats).collect()] == [0]
+    assert [r.age_seconds for r in reports.rate_history(stats, "b1/2", as_of_millis=62999).collect()] == [61, 1]
