@@ -353,3 +353,23 @@ def test_reports_accept_an_explicit_as_of(spark):
     assert ages == [60, 120]
     assert [r.age_seconds for r in reports.stats_freshness(stats).collect()] == [0]
     assert [r.age_seconds for r in reports.rate_history(stats, "b1/2", as_of_millis=62999).collect()] == [61, 1]
+
+
+@pytest.mark.parametrize("job", ["cdr_stats", "session_monitor", "anomaly_monitor_debounced",
+                                 "session_count_history", "cdr_file_ingest", "pair_sessions"])
+def test_results_do_not_depend_on_partitioning(spark, job):
+    data_dir = os.path.join(data_root(), "odd")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+
+    def rows():
+        df = getattr(jobs, job)(spark, data_dir)
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+    try:
+        spark.conf.set(key, "1")
+        single = rows()
+        spark.conf.set(key, "13")
+        many = rows()
+    finally:
+        spark.conf.set(key, before)
+    assert single == many
