@@ -153,71 +153,105 @@ def event_drilldown(stats: DataFrame, dslam_id: int, as_of_millis: int | None =
             .select("dslam", age_seconds(as_of).alias("age_seconds"), "cdr_rate"))
 
 
+def _json_scalar(item: Column) -> Column:
+    """The JSON text of one value (rendered as a one-element array, unwrapped)."""
+    one = F.to_json(F.array(item))
+    return one.substr(F.lit(2), F.length(one) - F.lit(2))
+
+
 def _json_items(*items: Column) -> Column:
     """A JSON array text of mixed-type items, e.g. ``["b1/2","b1",7]``."""
-    texts = []
-    for item in items:
-        one = F.to_json(F.array(item))
-        texts.append(one.substr(F.lit(2), F.length(one) - F.lit(2)))
-    return F.concat(F.lit("["), F.concat_ws(",", *texts), F.lit("]"))
+    return F.concat(F.lit("["), F.concat_ws(",", *[_json_scalar(i) for i in items]), F.lit("]"))
 
 
-def _joined_in_order(entry: Column, *order: Column) -> Column:
-    """Aggregate: the entries joined with commas, sorted by ``order``."""
-    collected = F.sort_array(F.collect_list(F.struct(*order, entry.alias("_entry"))))
-    return F.coalesce(F.concat_ws(",", F.transform(collected, lambda s: s["_entry"])), F.lit(""))
+def _entries(rows: DataFrame, text: Column, k1: Column | None = None, k2: Column | None = None,
+             k3: Column | None = None) -> DataFrame:
+    """Entries of one JSON list or object with their sort key ``(k1, k2, k3)``."""
+    return rows.select(
+        (k1 if k1 is not None else F.lit(None)).cast("bigint").alias("k1"),
+        (k2 if k2 is not None else F.lit(None)).cast("string").alias("k2"),
+        (k3 if k3 is not None else F.lit(None)).cast("bigint").alias("k3"),
+        text.alias("text"))
 
 
-def _document(table: DataFrame, *parts: Column) -> DataFrame:
-    """A one-row ``json`` column concatenated from literal and scalar parts."""
-    return table.sparkSession.range(1).select(F.concat(*parts).alias("json"))
+def document_parts(spark, pieces: list) -> DataFrame:
+    """A JSON document as ordered text rows: ``(piece, k1, k2, k3, text)``.
+
+    ``pieces`` alternates literal text and entry DataFrames (from
+    :func:`_entries`).  Entries of a piece are separated by commas: each
+    gets a leading comma except the piece's first, found with a small
+    per-piece minimum; no task ever holds a whole list.  Sorted by
+    ``(piece, k1, k2, k3)`` and written as text, the part files concatenate
+    in name order to the document.
+    """
+    frames = []
+    for position, piece in enumerate(pieces):
+        if isinstance(piece, str):
+            frames.append(spark.range(1).select(
+                F.lit(position).alias("piece"), F.lit(None).cast("bigint").alias("k1"),
+                F.lit(None).cast("string").alias("k2"), F.lit(None).cast("bigint").alias("k3"),
+                F.lit(piece).alias("text")))
+            continue
+        keyed = piece.withColumn("key", F.struct("k1", "k2", "k3"))
+        first = keyed.agg(F.min("key").alias("first_key"))
+        marked = keyed.join(first, keyed["key"].eqNullSafe(first["first_key"]), "left")
+        frames.append(marked.select(
+            F.lit(position).alias("piece"), "k1", "k2", "k3",
+            F.when(F.col("first_key").isNotNull(), F.col("text"))
+            .otherwise(F.concat(F.lit(","), F.col("text"))).alias("text")))
+    parts = frames[0]
+    for frame in frames[1:]:
+        parts = parts.unionByName(frame)
+    return parts.orderBy("piece", F.col("k1").asc_nulls_first(), F.col("k2").asc_nulls_first(),
+                         F.col("k3").asc_nulls_first())
 
 
 def sessions_document(counts: DataFrame) -> DataFrame:
-    """The sessions report as one JSON object.
+    """The sessions report as ordered JSON parts (see :func:`document_parts`).
 
     ``sessionsPerDslam`` lists ``[dslam, bras, sessions]`` and
-    ``sessionsPerBras`` lists ``[bras, sessions]``.  The document holds one
-    entry per DSLAM of the latest snapshot, so its size follows the
-    topology, not the traffic.
+    ``sessionsPerBras`` lists ``[bras, sessions]``.
     """
-    per_dslam = latest_snapshot(counts).agg(_joined_in_order(
-        _json_items(F.col("dslam"), F.col("bras"), F.col("sessions")),
-        F.col("dslam"), F.col("bras"), F.col("sessions"))).scalar()
-    per_bras = sessions_per_bras(counts).agg(_joined_in_order(
-        _json_items(F.col("bras"), F.col("sessions")), F.col("bras"))).scalar()
-    return _document(counts, F.lit('{"sessionsPerDslam":['), per_dslam,
-                     F.lit('],"sessionsPerBras":['), per_bras, F.lit("]}"))
+    latest = latest_snapshot(counts)
+    per_dslam = _entries(latest, _json_items(F.col("dslam"), F.col("bras"), F.col("sessions")),
+                         k1=F.col("sessions"), k2=F.concat_ws("/", F.col("dslam"), F.col("bras")))
+    per_bras = _entries(sessions_per_bras(counts), _json_items(F.col("bras"), F.col("sessions")),
+                        k2=F.col("bras"))
+    return document_parts(counts.sparkSession, ['{"sessionsPerDslam":[', per_dslam,
+                                                '],"sessionsPerBras":[', per_bras, "]}"])
 
 
-def rate_events_document(stats: DataFrame, strong_rise: bool = False) -> DataFrame:
-    """The rate events report as one JSON object.
+def rate_events_document(stats: DataFrame, strong_rise: bool = False,
+                         as_of_millis: int | None = None) -> DataFrame:
+    """The rate events report as ordered JSON parts.
 
     ``dslamMap`` maps every DSLAM id to its DSLAM, ``events`` lists
-    ``[age_seconds, dslam_id, level]`` (newest first) and ``maxTime`` is
-    the age of the newest row, 0 by construction.
+    ``[age_seconds, dslam_id, level]`` and ``maxTime`` is the age of the
+    newest row (0 unless ``as_of_millis`` is given).
     """
-    dslam_map = dslam_index(stats).agg(F.coalesce(F.to_json(F.map_from_entries(F.sort_array(
-        F.collect_list(F.struct(F.col("dslam_id").cast("string"), F.col("dslam")))))),
-        F.lit("{}"))).scalar()
-    events = rate_events_report(stats, strong_rise).agg(_joined_in_order(
-        _json_items(F.col("age_seconds"), F.col("dslam_id"), F.col("level")),
-        F.col("age_seconds"), F.col("dslam_id"), F.col("level"))).scalar()
-    newest = stats.agg(F.coalesce(age_seconds(table_as_of(stats), F.max("time_millis"))
-                                  .cast("string"), F.lit("null"))).scalar()
-    return _document(stats, F.lit('{"dslamMap":'), dslam_map, F.lit(',"events":['), events,
-                     F.lit('],"maxTime":'), newest, F.lit("}"))
-
-
-def rate_history_document(stats: DataFrame, dslam: str) -> DataFrame:
-    """One DSLAM's rate history as a JSON object: ``cdrRates`` and ``dslam``.
-
-    The document holds one DSLAM's points, oldest first.
-    """
-    as_of = table_as_of(stats)
-    rows = stats.filter(F.col("dslam") == F.lit(dslam)) \
-        .select(age_seconds(as_of).alias("age_seconds"), "cdr_rate", "time_millis")
-    points = rows.agg(_joined_in_order(
-        _json_items(F.col("age_seconds"), F.col("cdr_rate")), F.col("time_millis"))).scalar()
-    return _document(stats, F.lit('{"cdrRates":['), points, F.lit('],"dslam":'),
-                     F.lit(json.dumps(dslam)), F.lit("}"))
+    index = dslam_index(stats)
+    dslam_map = _entries(index, F.concat(_json_scalar(F.col("dslam_id").cast("string")), F.lit(":"),
+                                         _json_scalar(F.col("dslam"))),
+                         k1=F.col("dslam_id"))
+    events = _entries(rate_events_report(stats, strong_rise, as_of_millis),
+                      _json_items(F.col("age_seconds"), F.col("dslam_id"), F.col("level")),
+                      k1=F.col("age_seconds"), k3=F.col("dslam_id") * 8 + F.col("level") + 2)
+    newest = _entries(stats.agg(F.max("time_millis").alias("newest")),
+                      F.coalesce(age_seconds(table_as_of(stats, as_of_millis), F.col("newest")).cast("string"),
+                                 F.lit("null")))
+    return document_parts(stats.sparkSession, ['{"dslamMap":{', dslam_map, '},"events":[', events,
+                                               '],"maxTime":', newest, "}"])
+
+
+def rate_history_document(stats: DataFrame, dslam: str, as_of_millis: int | None = None) -> DataFrame:
+    """One DSLAM's rate history as ordered JSON parts: ``cdrRates`` and ``dslam``."""
+    rows = rate_history_points(stats, dslam, as_of_millis)
+    points = _entries(rows, _json_items(F.col("age_seconds"), F.col("cdr_rate")), k1=F.col("time_millis"))
+    return document_parts(stats.sparkSession, ['{"cdrRates":[', points,
+                                               '],"dslam":' + json.dumps(dslam) + "}"])
+
+
+def rate_history_points(stats: DataFrame, dslam: str, as_of_millis: int | None = None) -> DataFrame:
+    as_of = table_as_of(stats, as_of_millis)
+    return (stats.filter(F.col("dslam") == F.lit(dslam))
+            .select(age_seconds(as_of).alias("age_seconds"), "cdr_rate", "time_millis"))

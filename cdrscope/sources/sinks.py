@@ -143,8 +143,27 @@ def write_time_slices(sliced: DataFrame, path: str) -> None:
 
 
 def write_report_json(document: DataFrame, path: str) -> None:
-    """Write a one-row, one-column JSON document as a single text file."""
-    document.coalesce(1).write.mode("overwrite").text(path)
+    """Write a JSON document given as ordered parts (``text`` sorted rows).
+
+    Part files are written in sort order, so concatenating ``part-*`` in
+    name order (``cat path/part-*``) gives the document.
+    """
+    document.select("text").write.mode("overwrite").text(path)
+
+
+def read_report_json(path: str) -> str:
+    """Concatenate the part files of a document written by :func:`write_report_json`.
+
+    For a local or mounted folder; on object storage, list and read the
+    ``part-*`` objects in name order.
+    """
+    import glob
+    import os
+    texts = []
+    for name in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(name, encoding="utf-8") as handle:
+            texts.append(handle.read())
+    return "".join(texts)
 
 
 def _parent(path: str) -> str:

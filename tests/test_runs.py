@@ -111,8 +111,7 @@ def test_report_documents(spark, scratch_dir):
     paths = runs.run_reports(spark, counts, stats, scratch_dir, "10.0.7.254/2")
 
     def load(path):
-        (text,) = [r.value for r in spark.read.text(path).collect()]
-        return json.loads(text)
+        return json.loads(sinks.read_report_json(path))
 
     sessions_doc = load(paths["sessions"])
     latest = jobs.latest_snapshot(spark, _dir("sf0.01")).collect()
@@ -141,3 +140,13 @@ def test_anomaly_monitor_snapshots_from_records(spark, scratch_dir):
                                "mean double, stdev double, sigma double").option("header", True) \
         .csv(paths["scores"])
     assert scores.count() == jobs.sigma_scores(spark, _dir("sf0.01")).count()
+
+
+def test_report_documents_of_empty_tables(spark, scratch_dir):
+    counts = spark.createDataFrame([], "time_millis long, bras string, dslam string, sessions long")
+    stats = spark.createDataFrame([], "time_millis long, bras string, dslam string, cdr_rate double, "
+                                      "rate_change double, start_ratio double, short_stop_ratio double")
+    paths = runs.run_reports(spark, counts, stats, scratch_dir, "10.0.0.1/2")
+    assert json.loads(sinks.read_report_json(paths["sessions"])) == {"sessionsPerDslam": [], "sessionsPerBras": []}
+    assert json.loads(sinks.read_report_json(paths["rate_events"])) == {"dslamMap": {}, "events": [], "maxTime": None}
+    assert json.loads(sinks.read_report_json(paths["rate_history"])) == {"cdrRates": [], "dslam": "10.0.0.1/2"}
