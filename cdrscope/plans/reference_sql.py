@@ -63,6 +63,19 @@ SQL_FOR_JOB = {
     "element_overview": "element_health",
 }
 
+# Live jobs whose final result, once every record has arrived and every
+# bucket has closed, equals a batch result -> SQL file stating it.
+SQL_FOR_STREAM = {
+    "cdr_file_ingest_stream": "file_records",
+    "cdr_stats_stream": "element_statistics",
+    "session_monitor_stream": "live_open_sessions_per_element",
+    "anomaly_monitor_stream": "element_event_log",
+    "dslam_session_watch": "open_sessions_per_dslam",
+    "outage_masked_stream": "outage_filtered_statistics",
+    "stream_counters": "element_counters",
+    "stream_sigma_scores": "rate_sigma_scores",
+}
+
 # The rate-history report's SQL charts this DSLAM.
 RATE_HISTORY_SQL = "busiest_dslam_rate_history"
 RATE_HISTORY_DSLAM = "10.0.7.254/2"
