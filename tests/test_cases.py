@@ -373,3 +373,15 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set(key, before)
     assert single == many
+
+
+def test_drilldown_with_last_and_unknown_ids(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    index = jobs.dslam_index(spark, data_dir).collect()
+    last = max(r.dslam_id for r in index)
+    dslam = [r.dslam for r in index if r.dslam_id == last][0]
+    rows = jobs.event_drilldown(spark, data_dir, dslam_id=last).collect()
+    stored = spark.read.parquet(os.path.join(data_dir, "stats_history.parquet")).filter(F.col("dslam") == dslam)
+    assert len(rows) == stored.count() > 0 and {r.dslam for r in rows} == {dslam}
+    assert jobs.event_drilldown(spark, data_dir, dslam_id=last + 1).count() == 0
+    assert jobs.rate_history_report(spark, data_dir, dslam="no/such").count() == 0
