@@ -77,8 +77,10 @@ def upsert_stats(spark: SparkSession, new_stats: DataFrame, path: str) -> None:
     new_rows = new_rows.checkpoint()
     stored = read_table(spark, path)
     if stored is not None:
-        touched = new_rows.select(PARTITION_COLUMN).distinct()
-        stored = stored.join(touched, PARTITION_COLUMN, "left_semi")
+        # The touched days are a few partition values; a literal IN list lets
+        # the scan prune to exactly those day folders.
+        touched = [r[0] for r in new_rows.select(PARTITION_COLUMN).distinct().collect()]
+        stored = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
     merged = merge_stats(new_rows, stored).withColumn(PARTITION_COLUMN, _day())
     merged = merged.checkpoint()
     (merged.repartition(PARTITION_COLUMN)
