@@ -94,17 +94,27 @@ def dedup_stats_history(spark: SparkSession, path: str) -> DataFrame:
     """Remove copies left by retried writes from the history at ``path``.
 
     Rows with the same key are equal in every column, so one copy is kept
-    per key; nothing else changes.  Returns the repaired rows.
+    per key; nothing else changes.  Only the days that hold copies are
+    rewritten (found with one aggregation, then pruned with a literal
+    partition filter).  Returns the whole repaired history.
     """
     checkpoint_root(spark, fallback_parent=_parent(path))
-    stored = read_stats_history(spark, path)
-    repaired = stored.dropDuplicates(STATS_KEY).withColumn(PARTITION_COLUMN, _day()).checkpoint()
-    (repaired.repartition(PARTITION_COLUMN)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN)
-     .parquet(path))
-    return repaired.select(*STATS_COLUMNS)
+    stored = read_table(spark, path)
+    if stored is None:
+        raise FileNotFoundError(path)
+    copied_days = [r[0] for r in (stored.groupBy(PARTITION_COLUMN, *STATS_KEY).count()
+                                  .filter(F.col("count") > 1)
+                                  .select(PARTITION_COLUMN).distinct().collect())]
+    if copied_days:
+        repaired = (stored.filter(F.col(PARTITION_COLUMN).isin(copied_days))
+                    .dropDuplicates(STATS_KEY).checkpoint())
+        (repaired.select(*STATS_COLUMNS, PARTITION_COLUMN)
+         .repartition(PARTITION_COLUMN)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN)
+         .parquet(path))
+    return read_stats_history(spark, path)
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
