@@ -9,7 +9,6 @@ from ``spark-submit`` and only the settings that are unset are filled in.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -74,12 +73,6 @@ def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) ->
     return root
 
 
-def scratch_path(spark: SparkSession, name: str, fallback_parent: str | None = None) -> str:
-    """A fresh folder under the checkpoint root for one intermediate table."""
-    return os.path.join(checkpoint_root(spark, fallback_parent),
-                        f"{name}-{uuid.uuid4().hex}")
-
-
 _SHIPPED_TO: set[int] = set()
 
 
