@@ -73,6 +73,12 @@ def checkpoint_root(spark: SparkSession, fallback_parent: str | None = None) ->
     return root
 
 
+def uses_rocksdb(spark: SparkSession) -> bool:
+    """Whether streaming state goes to the RocksDB state store."""
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") or ""
+    return "RocksDB" in provider
+
+
 _SHIPPED_TO: set[int] = set()
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from cdrscope.session import ship_package
+from cdrscope.session import ship_package, uses_rocksdb
 from cdrscope.streaming.batches import start_writer
 from cdrscope.operators import topology
 from cdrscope.sources import sinks
@@ -134,11 +134,6 @@ def _delta_frame(rows: list[tuple]) -> pd.DataFrame:
     return out
 
 
-def uses_rocksdb(spark: SparkSession) -> bool:
-    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") or ""
-    return "RocksDB" in provider
-
-
 def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame:
     """Per-element ``+1``/``-1`` deltas of open sessions, from a record stream.
 
