@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrscope.llm.distinct import ValueTable
+from cdrscope.llm.tables import read
 from cdrscope.llm.text import ASCII_BLANKS, buffers, slices, words
-from cdrscope.sources.tables import read
 
 UNKNOWN = "und"
 RUN_LENGTH = 4

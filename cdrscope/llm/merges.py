@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrscope.llm.distinct import TokenTable
+from cdrscope.llm.tables import read
 from cdrscope.llm.text import chunks, gather, slices
 from cdrscope.llm.tokenizing import vocabulary
-from cdrscope.sources.tables import read
 
 SPACE = "▁"
 

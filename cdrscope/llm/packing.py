@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from cdrscope.llm.tables import read
 from cdrscope.llm.text import slices
 from cdrscope.llm.tokenizing import encode_texts, vocabulary
-from cdrscope.sources.tables import read
 
 WINDOWS = (256, 512, 1024, 2048)
 STEP_TOKENS = 64 * 2048

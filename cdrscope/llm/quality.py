@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from cdrscope.llm.distinct import ValueTable
 from cdrscope.llm.languages import held_out
+from cdrscope.llm.tables import read
 from cdrscope.llm.text import buffers, gather, mix, slices, word_hashes, words
-from cdrscope.sources.tables import read
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8

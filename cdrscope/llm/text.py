@@ -150,13 +150,9 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of each run of ``length`` consecutive values (none if there are fewer)."""
     if len(hashes) < length:
         return np.zeros(0, np.uint64)
-    result = np.zeros(len(hashes) - length + 1, np.uint64)
-    for step in range(length.bit_length()):
-        if length >> step & 1:
-            break
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _powers(_BASE, len(hashes)), out=total[1:])
-    result = (total[length:] - total[:-length]) * _powers(_INVERSE, len(hashes) + 1)[:len(result)]
+    result = (total[length:] - total[:-length]) * _powers(_INVERSE, len(hashes) + 1)[:len(hashes) - length + 1]
     return mix(result)
 
 
@@ -166,3 +162,25 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.repeat(starts.astype(np.int64) - (ends - lengths), lengths) + np.arange(total)
+
+
+def owners(counts: np.ndarray) -> np.ndarray:
+    """For each of ``counts.sum()`` consecutive items, the text it belongs to."""
+    return np.repeat(np.arange(len(counts)), counts)
+
+
+def sequence_hashes(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each text's whole sequence of word hashes."""
+    ends = np.cumsum(counts)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, len(hashes)), out=total[1:])
+    sums = (total[ends] - total[ends - counts]) * _powers(_INVERSE, len(hashes) + 1)[ends - counts]
+    return mix(sums + mix(counts.astype(np.uint64)))
+
+
+def text_runs(counts: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` words that lie within one text, and their first words."""
+    runs = run_hashes(hashes, length)
+    left = np.repeat(np.cumsum(counts), counts)[:len(runs)] - np.arange(len(runs))
+    at = np.flatnonzero(left >= length)
+    return runs[at], at

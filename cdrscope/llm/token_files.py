@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cdrscope.llm.tables import read
 from cdrscope.llm.text import slices
 from cdrscope.llm.tokenizing import encode_texts, vocabulary
 from cdrscope.session import checkpoint_root
-from cdrscope.sources.tables import read
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 512

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrscope.llm.tables import read
 from cdrscope.llm.vectors import matrix, ranked, usable
-from cdrscope.sources.tables import read
 
 LEAF = 128
 SHARD_VECTORS = 16384
