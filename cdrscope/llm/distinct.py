@@ -1,9 +1,9 @@
 """Values worked out once for each distinct piece of text.
 
 Corpora repeat their words, so a worker encodes or scores a word when it first
-meets it and looks it up afterwards.  The tables live as long as the worker
-process and are emptied when they reach their limit, which bounds memory and
-never changes a result.
+meets it and looks it up afterwards.  A full table forgets the pieces that it met
+only once, and a worker keeps one table at a time; this bounds memory and never
+changes a result.
 """
 
 from __future__ import annotations
@@ -15,20 +15,26 @@ import pyarrow as pa
 
 from cdrscope.llm.text import gather
 
-MAX_PIECES = 1_000_000
+MAX_PIECES = 900_000
+
+_in_use: list[ValueTable] = []
 
 
 class ValueTable:
-    """Rows of numbers for pieces, from ``compute(new_pieces) -> array (n, width)``."""
+    """Rows of numbers for pieces, from ``compute(new_pieces) -> array (n, width)``.
+
+    ``repack`` may renew the rows that are left when others are forgotten.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = MAX_PIECES):
-        self._compute = compute
-        self._limit = limit
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = MAX_PIECES,
+                 repack: Callable[[np.ndarray], np.ndarray] = lambda rows: rows):
+        self._compute, self._limit, self._repack = compute, limit, repack
         self.clear()
 
     def clear(self) -> None:
         self._slots: dict[str, int] = {}
         self._rows: np.ndarray | None = None
+        self._met = np.zeros(0, np.uint8)
 
     @property
     def empty(self) -> bool:
@@ -36,25 +42,41 @@ class ValueTable:
 
     def rows(self, pieces: pa.Array) -> np.ndarray:
         """One row for each of ``pieces``, in their order."""
+        if _in_use != [self]:
+            for table in _in_use:
+                table.clear()
+            _in_use[:] = [self]
         encoded = pieces.dictionary_encode()
         distinct = encoded.dictionary.to_pylist()
+        if not distinct:
+            return self._compute([])
         if len(self._slots) + len(distinct) > self._limit:
-            self.clear()
+            self._forget()
         slots, known = self._slots, len(self._slots)
-        at = [slots.setdefault(piece, len(slots)) for piece in distinct]
+        at = np.array([slots.setdefault(piece, len(slots)) for piece in distinct], np.int64)
         if len(slots) > known:
-            new = [piece for piece, slot in zip(distinct, at) if slot >= known]
-            self._append(known, self._compute(new))
-        return self._rows[np.asarray(at, np.int64)[encoded.indices.to_numpy(zero_copy_only=False)]] \
-            if at else self._compute([])
+            self._append(known, self._compute([distinct[i] for i in np.flatnonzero(at >= known)]))
+        self._met[at] = np.minimum(self._met[at], 1) + 1
+        return self._rows[at[encoded.indices.to_numpy(zero_copy_only=False)]]
+
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self._met[:len(self._slots)] > 1)
+        if self._rows is None or len(kept) > self._limit // 2:
+            kept = kept[:0]
+        pieces, rows, width = list(self._slots), self._rows, len(kept)
+        self.clear()
+        if width:
+            self._append(0, self._repack(rows[kept]))
+            self._slots = {pieces[slot]: new for new, slot in enumerate(kept.tolist())}
 
     def _append(self, known: int, values: np.ndarray) -> None:
         total = known + len(values)
         if self._rows is None or total > len(self._rows):
-            grown = np.zeros((max(1024, 2 * total), values.shape[1]), values.dtype)
+            grown = np.zeros((total + total // 2, values.shape[1]), values.dtype)
+            met = np.zeros(len(grown), np.uint8)
             if known:
-                grown[:known] = self._rows[:known]
-            self._rows = grown
+                grown[:known], met[:known] = self._rows[:known], self._met[:known]
+            self._rows, self._met = grown, met
         self._rows[known:total] = values
 
 
@@ -64,25 +86,28 @@ class TokenTable:
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
                  limit: int = MAX_PIECES):
         self._encode = encode
-        self._places = ValueTable(self._store, limit)
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._used = 0
+        self._ids, self._used = np.zeros(1 << 16, np.uint32), 0
+        self._places = ValueTable(self._store, limit, self._repack)
+
+    def _repack(self, places: np.ndarray) -> np.ndarray:
+        """Keep only the ids of ``places`` (start, length) and return where they are now."""
+        self._ids = self._ids[gather(places[:, 0], places[:, 1])]
+        self._used = len(self._ids)
+        return np.stack([np.cumsum(places[:, 1]) - places[:, 1], places[:, 1]], axis=1)
 
     def _store(self, pieces: list[str]) -> np.ndarray:
-        if self._places.empty:
-            self._used = 0
         encoded = self._encode(pieces)
         lengths = np.fromiter(map(len, encoded), np.int64, len(pieces))
         flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        if self._places.empty:
+            self._used = 0
         total = self._used + len(flat)
         if total > len(self._ids):
-            grown = np.zeros(2 * total, np.uint32)
-            grown[:self._used] = self._ids[:self._used]
-            self._ids = grown
+            self._ids = np.concatenate([self._ids[:self._used], np.zeros(total // 2 + len(flat), np.uint32)])
         self._ids[self._used:total] = flat
         starts = self._used + np.cumsum(lengths) - lengths
         self._used = total
-        return np.stack([starts, lengths], axis=1) if pieces else np.zeros((0, 2), np.int64)
+        return np.stack([starts, lengths], axis=1)
 
     def encode(self, counts: np.ndarray, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts made of ``counts`` pieces each, and the n + 1 text offsets."""

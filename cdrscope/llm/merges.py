@@ -157,7 +157,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary_ = merge_vocabulary(shared.value)
         for batch in batches:
-            for rows in slices(batch, "text", 8 << 20):
+            for rows in slices(batch, "text", 4 << 20):
                 ids, offsets = vocabulary_.encode(rows.column("text"))
                 hashes, decoded = [], []
                 for start, end in zip(offsets[:-1], offsets[1:]):

@@ -78,7 +78,7 @@ class QualityModel:
         return {**self.__dict__, "_table": None, "_vectors": self._vectors.astype(np.float32)}
 
     def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 3, rate: float = 0.5,
-            batch: int = 16) -> None:
+            batch_words: int = 8192) -> None:
         """Learn from texts with labels 0 and 1; without both labels only the bias is learned."""
         share = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
         self._bias = np.log(share)
@@ -90,11 +90,14 @@ class QualityModel:
         index = encoded.indices.to_numpy(zero_copy_only=False)
         ends = np.cumsum(counts)
         usable = np.flatnonzero(counts)
+        if not len(usable):
+            return
         for epoch in range(epochs):
             step = rate * (1 - epoch / epochs)
             self._random.shuffle(usable)
-            for at in range(0, len(usable), batch):
-                rows = usable[at:at + batch]
+            # Batches hold about as many words each, so long texts need no more memory than short ones.
+            filled = np.cumsum(counts[usable]) // batch_words
+            for rows in np.split(usable, np.flatnonzero(np.diff(filled)) + 1):
                 own = index[gather(ends[rows] - counts[rows], counts[rows])]
                 found = buckets[gather(starts[own], sizes[own])]
                 each = np.add.reduceat(sizes[own], np.cumsum(counts[rows]) - counts[rows])

@@ -69,7 +69,7 @@ def write_token_files(docs: DataFrame, folder: str, model: bytes, end_id: int =
         name = f"part-{part:05d}-{uuid.uuid4().hex}"
         tokens, documents, pending, n_documents, written = None, None, [], 0, 0
         for batch in batches:
-            for rows in slices(batch, "text", 8 << 20):
+            for rows in slices(batch, "text", 4 << 20):
                 if tokens is None:
                     system.create_dir(base, recursive=True)
                     sinks = [system.open_output_stream(f"{base}/{name}.{kind}.arrow")
