@@ -27,7 +27,7 @@ class ValueTable:
     """
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = MAX_PIECES,
-                 repack: Callable[[np.ndarray], np.ndarray] = lambda rows: rows):
+                 repack: Callable[[np.ndarray], np.ndarray] | None = None):
         self._compute, self._limit, self._repack = compute, limit, repack
         self.clear()
 
@@ -66,7 +66,7 @@ class ValueTable:
         pieces, rows, width = list(self._slots), self._rows, len(kept)
         self.clear()
         if width:
-            self._append(0, self._repack(rows[kept]))
+            self._append(0, self._repack(rows[kept]) if self._repack else rows[kept])
             self._slots = {pieces[slot]: new for new, slot in enumerate(kept.tolist())}
 
     def _append(self, known: int, values: np.ndarray) -> None:
