@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from cdrscope.llm.text import gather
+from cdrscope.llm.text import gather, string_hashes
 
-MAX_PIECES = 900_000
+MAX_PIECES = 1_500_000
 
 _in_use: list[ValueTable] = []
 
@@ -23,7 +23,8 @@ _in_use: list[ValueTable] = []
 class ValueTable:
     """Rows of numbers for pieces, from ``compute(new_pieces) -> array (n, width)``.
 
-    ``repack`` may renew the rows that are left when others are forgotten.
+    Pieces are told apart by 64-bit hashes, which take far less memory than the
+    strings.  ``repack`` may renew the rows that are left when others are forgotten.
     """
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = MAX_PIECES,
@@ -32,13 +33,15 @@ class ValueTable:
         self.clear()
 
     def clear(self) -> None:
-        self._slots: dict[str, int] = {}
         self._rows: np.ndarray | None = None
         self._met = np.zeros(0, np.uint8)
+        self._size = 0
+        # Sorted hashes with the rows they belong to: many old ones, and a few new ones.
+        self._known = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))] * 2
 
     @property
     def empty(self) -> bool:
-        return self._rows is None
+        return not self._size
 
     def rows(self, pieces: pa.Array) -> np.ndarray:
         """One row for each of ``pieces``, in their order."""
@@ -46,38 +49,56 @@ class ValueTable:
             for table in _in_use:
                 table.clear()
             _in_use[:] = [self]
-        encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        if not distinct:
+        if not len(pieces):
             return self._compute([])
-        if len(self._slots) + len(distinct) > self._limit:
+        hashes, first, place = np.unique(string_hashes(pieces), return_index=True, return_inverse=True)
+        if self._size + len(hashes) > self._limit:
             self._forget()
-        slots, known = self._slots, len(self._slots)
-        at = np.array([slots.setdefault(piece, len(slots)) for piece in distinct], np.int64)
-        if len(slots) > known:
-            self._append(known, self._compute([distinct[i] for i in np.flatnonzero(at >= known)]))
+        at = np.full(len(hashes), -1, np.int64)
+        for keys, slots in self._known:
+            if len(keys):
+                near = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+                at = np.where(keys[near] == hashes, slots[near], at)
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            at[new] = self._size + np.arange(len(new))
+            self._append(hashes[new], self._compute(pieces.take(pa.array(first[new])).to_pylist()))
         self._met[at] = np.minimum(self._met[at], 1) + 1
-        return self._rows[at[encoded.indices.to_numpy(zero_copy_only=False)]]
+        return self._rows[at[place]]
 
     def _forget(self) -> None:
-        kept = np.flatnonzero(self._met[:len(self._slots)] > 1)
-        if self._rows is None or len(kept) > self._limit // 2:
+        kept = np.flatnonzero(self._met[:self._size] > 1)
+        if len(kept) > self._limit // 2:
             kept = kept[:0]
-        pieces, rows, width = list(self._slots), self._rows, len(kept)
+        rows, hashes = self._rows, np.zeros(self._size, np.uint64)
+        for keys, slots in self._known:
+            hashes[slots] = keys
         self.clear()
-        if width:
-            self._append(0, self._repack(rows[kept]) if self._repack else rows[kept])
-            self._slots = {pieces[slot]: new for new, slot in enumerate(kept.tolist())}
-
-    def _append(self, known: int, values: np.ndarray) -> None:
-        total = known + len(values)
-        if self._rows is None or total > len(self._rows):
-            grown = np.zeros((total + total // 2, values.shape[1]), values.dtype)
-            met = np.zeros(len(grown), np.uint8)
-            if known:
-                grown[:known], met[:known] = self._rows[:known], self._met[:known]
-            self._rows, self._met = grown, met
-        self._rows[known:total] = values
+        if len(kept):
+            order = np.argsort(hashes[kept])
+            self._append(hashes[kept][order], (self._repack(rows[kept]) if self._repack else rows[kept])[order])
+
+    def _append(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        """Add rows for sorted ``hashes``."""
+        start, self._size = self._size, self._size + len(values)
+        if self._rows is None or self._size > len(self._rows):
+            rows = np.zeros((self._size + self._size // 2, values.shape[1]), values.dtype)
+            met = np.zeros(len(rows), np.uint8)
+            if start:
+                rows[:start], met[:start] = self._rows[:start], self._met[:start]
+            self._rows, self._met = rows, met
+        self._rows[start:self._size] = values
+        old, recent = self._known
+        recent = self._merged(recent, (hashes, np.arange(start, self._size, dtype=np.int32)))
+        if 8 * len(recent[0]) > len(old[0]):
+            old, recent = self._merged(old, recent), (hashes[:0], recent[1][:0])
+        self._known = [old, recent]
+
+    @staticmethod
+    def _merged(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
+        keys, slots = (np.concatenate(parts) for parts in zip(one, other))
+        order = np.argsort(keys, kind="stable")
+        return keys[order], slots[order]
 
 
 class TokenTable:

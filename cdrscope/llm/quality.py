@@ -78,7 +78,7 @@ class QualityModel:
         return {**self.__dict__, "_table": None, "_vectors": self._vectors.astype(np.float32)}
 
     def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 3, rate: float = 0.5,
-            batch_words: int = 8192) -> None:
+            batch_words: int = 4096) -> None:
         """Learn from texts with labels 0 and 1; without both labels only the bias is learned."""
         share = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
         self._bias = np.log(share)

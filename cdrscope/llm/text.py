@@ -43,6 +43,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     A single text beyond the limit makes a run of its own; no text is cut.
     """
     _, offsets = buffers(batch.column(column))
+    pa.default_memory_pool().release_unused()
     start = 0
     while start < batch.num_rows:
         end = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
@@ -131,19 +132,33 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    # Bytes are scrambled first, so the polynomial's low bits aren't plain sums of low bits.
+    scrambled = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))[content]
+    scrambled *= _powers(_BASE, len(content))
+    total = np.zeros(len(content) + 1, np.uint64)
+    np.cumsum(scrambled, out=total[1:])
+    del scrambled
+    return mix((total[ends] - total[starts]) * _powers(_INVERSE, len(content) + 1)[starts]
+               + (ends - starts).astype(np.uint64))
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    if isinstance(strings, pa.DictionaryArray):
+        return string_hashes(strings.dictionary)[strings.indices.to_numpy(zero_copy_only=False)]
+    content, offsets = buffers(strings)
+    return _span_hashes(content, offsets[:-1], offsets[1:])
+
+
 def word_hashes(texts: pa.Array, blanks: bytes = ASCII_BLANKS) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of all texts, and the number of words per text.
+    """The number of words of each text, and a 64-bit hash of every word.
 
     Equal words have equal hashes in every batch, task and run.
     """
     content, offsets = buffers(texts)
     starts, ends, counts = _word_edges(content, offsets, blanks)
-    # Bytes are scrambled first, so the polynomial's low bits aren't plain sums of low bits.
-    scrambled = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))[content]
-    total = np.zeros(len(content) + 1, np.uint64)
-    np.cumsum(scrambled * _powers(_BASE, len(content)), out=total[1:])
-    shift = _powers(_INVERSE, len(content) + 1)
-    return counts, mix((total[ends] - total[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
+    return counts, _span_hashes(content, starts, ends)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -28,8 +28,10 @@ def _token_table(model: bytes) -> TokenTable:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(model.decode())
     tokenizer.encode_special_tokens = True
-    return TokenTable(lambda pieces: [e.ids for e in tokenizer.encode_batch(
-        pieces, add_special_tokens=False)])
+    # In small calls, as the library's results hold far more than the ids.
+    return TokenTable(lambda pieces: [
+        encoded.ids for at in range(0, len(pieces), 4096)
+        for encoded in tokenizer.encode_batch(pieces[at:at + 4096], add_special_tokens=False)])
 
 
 def encode_texts(model: bytes, texts: pa.Array, end_id: int,
