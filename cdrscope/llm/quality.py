@@ -25,7 +25,7 @@ DIMENSIONS = 8
 RUNS = (3, 4, 5)
 DITTO = "\u3003"
 # At most this many labelled documents are fetched for training.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 3000
 GOOD_FROM = 0.3
 
 
@@ -85,8 +85,11 @@ class QualityModel:
         if len(set(labels.tolist())) < 2:
             return
         counts, encoded = _tokens(pa.array(texts, pa.large_string()))
-        buckets, sizes = _features(encoded.dictionary)
-        starts = np.cumsum(sizes) - sizes
+        # Word by word in blocks: the features of all words at once would need several times their size.
+        parts = [_features(encoded.dictionary.slice(at, 16384)) for at in range(0, len(encoded.dictionary), 16384)]
+        buckets, sizes = (np.concatenate(column).astype(np.int32) for column in zip(*parts))
+        del parts
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
         index = encoded.indices.to_numpy(zero_copy_only=False)
         ends = np.cumsum(counts)
         usable = np.flatnonzero(counts)
