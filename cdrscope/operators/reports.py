@@ -190,20 +190,23 @@ def document_parts(spark, pieces: list) -> DataFrame:
             frames.append(spark.range(1).select(
                 F.lit(position).alias("piece"), F.lit(None).cast("bigint").alias("k1"),
                 F.lit(None).cast("string").alias("k2"), F.lit(None).cast("bigint").alias("k3"),
-                F.lit(piece).alias("text")))
+                F.lit(piece).alias("text"), F.lit(None).cast("string").alias("k4")))
             continue
-        keyed = piece.withColumn("key", F.struct("k1", "k2", "k3"))
+        # Equal entries become one row that repeats the text, so only one row is the first.
+        keyed = (piece.groupBy("k1", "k2", "k3", "text").count()
+                 .withColumn("key", F.struct("k1", "k2", "k3", "text"))
+                 .withColumn("text", F.array_join(F.array_repeat("text", F.col("count").cast("int")), ",")))
         first = keyed.agg(F.min("key").alias("first_key"))
         marked = keyed.join(first, keyed["key"].eqNullSafe(first["first_key"]), "left")
         frames.append(marked.select(
             F.lit(position).alias("piece"), "k1", "k2", "k3",
             F.when(F.col("first_key").isNotNull(), F.col("text"))
-            .otherwise(F.concat(F.lit(","), F.col("text"))).alias("text")))
+            .otherwise(F.concat(F.lit(","), F.col("text"))).alias("text"), F.col("key.text").alias("k4")))
     parts = frames[0]
     for frame in frames[1:]:
         parts = parts.unionByName(frame)
     return parts.orderBy("piece", F.col("k1").asc_nulls_first(), F.col("k2").asc_nulls_first(),
-                         F.col("k3").asc_nulls_first())
+                         F.col("k3").asc_nulls_first(), F.col("k4").asc_nulls_first()).drop("k4")
 
 
 def sessions_document(counts: DataFrame) -> DataFrame:

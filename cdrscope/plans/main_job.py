@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     params = StatsParams(args.bucket_seconds, args.short_stop_seconds, args.min_records)
     limits = (args.drop_threshold, args.rise_threshold, args.short_ratio_threshold,
               args.start_ratio_threshold)
+    if any(v is not None for v in limits) and None in limits:
+        raise SystemExit("give all four alert thresholds or none")
     thresholds = Thresholds(*limits) if all(v is not None for v in limits) else None
     spark = build_session(args.master, app_name="cdrscope-main-job")
     paths = run_main_job(spark, args.input, args.out, params, thresholds)

@@ -31,6 +31,8 @@ FIELD_NAMES = ["last_update", "start_time", "session_id", "state", "phone", "log
 NUMBER_FIELDS = ["nas_port", "bytes_down", "bytes_up", "duration"]
 TIME_FIELDS = ["last_update", "start_time"]
 FIELD_COUNT = len(FIELD_NAMES)
+# File streams read every file that lands, however much older than the newest it is.
+MAX_FILE_AGE = "36500d"
 # Cause recorded when a line leaves the field empty.
 EMPTY_CAUSE = "none"
 
@@ -49,14 +51,14 @@ def cdr_scan(spark: SparkSession, folder: str, stream: bool = False,
     once, oldest first.
     """
     if stream:
-        reader = spark.readStream.format("text").option("wholetext", True)
+        reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
         files = reader.load(folder)
     else:
         files = spark.read.format("text").option("wholetext", True) \
             .option("recursiveFileLookup", True).load(folder)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (files
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))

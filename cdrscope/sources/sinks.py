@@ -76,16 +76,18 @@ def upsert_stats(spark: SparkSession, new_stats: DataFrame, path: str) -> None:
     new_rows = new_stats.select(*STATS_COLUMNS).withColumn(PARTITION_COLUMN, _day())
     new_rows = new_rows.checkpoint()
     stored = read_table(spark, path)
-    if stored is not None:
+    # A table that isn't partitioned by day yet is rewritten whole, once.
+    by_day = stored is None or PARTITION_COLUMN in stored.columns
+    if stored is not None and by_day:
         # The touched days are a few partition values; a literal IN list lets
         # the scan prune to exactly those day folders.
         touched = [r[0] for r in new_rows.select(PARTITION_COLUMN).distinct().collect()]
         stored = stored.filter(F.col(PARTITION_COLUMN).isin(touched))
     merged = merge_stats(new_rows, stored).withColumn(PARTITION_COLUMN, _day())
     merged = merged.checkpoint()
-    (merged.repartition(PARTITION_COLUMN)
+    (merged.hint("rebalance", PARTITION_COLUMN)
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "dynamic" if by_day else "static")
      .partitionBy(PARTITION_COLUMN)
      .parquet(path))
 
@@ -102,16 +104,20 @@ def dedup_stats_history(spark: SparkSession, path: str) -> DataFrame:
     stored = read_table(spark, path)
     if stored is None:
         raise FileNotFoundError(path)
+    by_day = PARTITION_COLUMN in stored.columns
+    if not by_day:
+        stored = stored.withColumn(PARTITION_COLUMN, _day())
     copied_days = [r[0] for r in (stored.groupBy(PARTITION_COLUMN, *STATS_KEY).count()
                                   .filter(F.col("count") > 1)
                                   .select(PARTITION_COLUMN).distinct().collect())]
     if copied_days:
-        repaired = (stored.filter(F.col(PARTITION_COLUMN).isin(copied_days))
-                    .dropDuplicates(STATS_KEY).checkpoint())
+        # A table that isn't partitioned by day yet is rewritten whole, once.
+        touched = stored.filter(F.col(PARTITION_COLUMN).isin(copied_days)) if by_day else stored
+        repaired = (touched.dropDuplicates(STATS_KEY).checkpoint())
         (repaired.select(*STATS_COLUMNS, PARTITION_COLUMN)
-         .repartition(PARTITION_COLUMN)
+         .hint("rebalance", PARTITION_COLUMN)
          .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+         .option("partitionOverwriteMode", "dynamic" if by_day else "static")
          .partitionBy(PARTITION_COLUMN)
          .parquet(path))
     return read_stats_history(spark, path)
@@ -148,8 +154,9 @@ def write_time_slices(sliced: DataFrame, path: str) -> None:
     the numbered slices; no line is dropped.
     """
     (sliced.select("line", "slice")
-     .repartition("slice")
+     .hint("rebalance", "slice")
      .write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")
      .partitionBy("slice")
      .text(path))
 

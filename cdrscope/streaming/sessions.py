@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cdrscope.session import ship_package, uses_rocksdb
-from cdrscope.streaming.batches import start_writer
+from cdrscope.streaming.batches import start_writer, state_buckets
 from cdrscope.operators import topology
 from cdrscope.sources import sinks
 
@@ -160,9 +160,10 @@ def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame
         session_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def stream_session_counts(records: DataFrame, by: tuple[str, ...] = ("bras", "dslam")) -> DataFrame:
+def stream_session_counts(records: DataFrame, by: tuple[str, ...] = ("bras", "dslam"),
+                          buckets: int | None = None) -> DataFrame:
     """Running open-session counts per element (complete mode)."""
-    return (session_changes(records).groupBy(*by)
+    return (session_changes(records, buckets).groupBy(*by)
             .agg(F.sum("delta").cast("bigint").alias("sessions")))
 
 
@@ -178,7 +179,8 @@ class PublishCounts:
         sinks.replace_table(current, self.out_path)
         if self.echo:
             print(f"open sessions after batch {batch_id}")
-            current.orderBy(*[c for c in current.columns if c != "sessions"]).show(1000, truncate=False)
+            for row in current.orderBy(*[c for c in current.columns if c != "sessions"]).toLocalIterator():
+                print(*row)
 
 
 def start_session_counts(records: DataFrame, out_path: str, checkpoint: str,
@@ -187,7 +189,8 @@ def start_session_counts(records: DataFrame, out_path: str, checkpoint: str,
                  processing_seconds: int | None = None) -> StreamingQuery:
     """Keep ``out_path`` replaced with the live counts after every batch."""
     ship_package(records.sparkSession)
-    writer = (stream_session_counts(records, by).writeStream.outputMode("complete")
+    buckets = state_buckets(records.sparkSession, checkpoint)
+    writer = (stream_session_counts(records, by, buckets).writeStream.outputMode("complete")
               .foreachBatch(PublishCounts(out_path, echo))
               .option("checkpointLocation", checkpoint))
     return start_writer(writer, available_now, processing_seconds)
