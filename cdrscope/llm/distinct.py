@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from cdrscope.llm.text import gather, string_hashes
 
-MAX_PIECES = 1_500_000
+MAX_PIECES = 1_200_000
 
 _in_use: list[ValueTable] = []
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 # Tab, line feed, vertical tab, form feed, carriage return and space.
 ASCII_BLANKS = b"\t\n\x0b\x0c\r "
 # Work on this many bytes at a time: temporary arrays need up to 40 times that.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

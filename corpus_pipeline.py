@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrscope.llm import languages, near_duplicates, packing, passages, quality
-from cdrscope.llm.tables import read
+from cdrscope.llm.tables import prepare, read
 from cdrscope.llm.tokenizing import vocabulary
 from cdrscope.session import checkpoint_root
 
@@ -22,6 +22,7 @@ MAIN_LANGUAGE = 0.5
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents with a main language and set ``lang`` to it."""
+    prepare(spark)
     model = languages.train(docs.where(~languages.held_out()))
     found = languages.identify(docs, model)
     return (found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE))
@@ -30,12 +31,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the quality classifier, fitted on the labels at hand, accepts."""
+    prepare(spark)
     model = quality.train(docs, read(spark, tables_dir, "labels"))
     return quality.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near duplicates."""
+    prepare(spark)
     classes = near_duplicates.similarity_classes(docs)
     first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("first_id")).distinct()
     return (docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"])).select(*docs.columns)
@@ -44,6 +47,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages that occur more than once; texts without any stay as they are."""
+    prepare(spark)
     cleaned = passages.remove_repeats(docs, carried=docs.columns)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
     return (cleaned.select("row.*", text.alias("cleaned")).withColumn("text", F.col("cleaned"))
@@ -52,6 +56,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences."""
+    prepare(spark)
     return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"))
 
 
