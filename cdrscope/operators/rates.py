@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdrscope.functions import bucket_end_millis, ratio_or, record_kind
+from cdrscope.functions import bucket_end_millis, ratio_or, record_kind, strip_control
 
 ELEMENT = ["bras", "dslam"]
 STATS_COLUMNS = ["time_millis", "bras", "dslam", "cdr_rate", "rate_change",
@@ -172,6 +172,29 @@ def silent_elements(records: DataFrame, bucket_seconds: int = 120,
                     "bras", "dslam", F.col("total").alias("previous_total")))
 
 
+def stop_cause_mix(records: DataFrame, params: StatsParams = StatsParams()) -> DataFrame:
+    """Share of each termination cause among the stops of an element and bucket.
+
+    ``short_stop_ratio`` is the statistics' value for the element and bucket.
+    Records are counted per cause first (null for records that aren't stops), so
+    the window over an element's bucket sees one row per cause.
+    """
+    stop = F.col("state") == "C"
+    cause = F.coalesce(F.nullif(strip_control("termination_cause"), F.lit("")), F.lit("none"))
+    counts = (records.groupBy(bucket_end_millis("last_update", params.bucket_seconds).alias("time_millis"),
+                              *ELEMENT, F.when(stop, cause).alias("cause"))
+              .agg(F.count("*").alias("n"),
+                   F.count_if(stop & (F.col("duration") < params.short_stop_seconds)).alias("short")))
+    bucket = Window.partitionBy("time_millis", *ELEMENT)
+    totals = counts.select(
+        "*", F.sum("n").over(bucket).alias("total"), F.sum("short").over(bucket).alias("short_stops"),
+        F.sum(F.when(F.col("cause").isNotNull(), F.col("n"))).over(bucket).alias("all_stops"))
+    return totals.where("cause is not null").select(
+        "time_millis", *ELEMENT, "cause", F.col("n").alias("stops"),
+        (F.col("n") / F.col("all_stops")).alias("share"),
+        ratio_or("short_stops", "total", F.col("total") > params.min_records, 0.0).alias("short_stop_ratio"))
+
+
 def threshold_alerts(stats: DataFrame, thresholds: Thresholds | None = Thresholds()) -> DataFrame:
     """Keep statistics rows that cross a threshold; boundaries count.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cdrscope.functions import bucket_end_millis
+from cdrscope.functions import bucket_end_millis, strip_control
 
 ELEMENT = ["bras", "dslam"]
 # Columns of the deciding record that the session outputs carry.
@@ -97,8 +97,30 @@ def session_monitor(records: DataFrame, bucket_seconds: int = 120,
             .filter(F.col("sessions") > 0))
 
 
-def session_count_history(records: DataFrame, bucket_seconds: int = 120) -> DataFrame:
-    """Open sessions per element at the end of every bucket.
+def session_ledger(records: DataFrame) -> DataFrame:
+    """One row per session: subscriber, place, times, traffic and how it ended.
+
+    The deciding record gives the place and whether the session is open; the
+    rest are extremes over all of its records.  One aggregation does it all,
+    so a session with very many records is combined before the shuffle.
+    """
+    deciding = F.struct(*_order_fields(False, 0), F.col("state"), F.col("dslam"))
+    cause = F.nullif(strip_control("termination_cause"), F.lit(""))
+    merged = records.groupBy("session_id").agg(
+        F.max(deciding).alias("r"), F.max("phone").alias("phone"), F.min("start_time").alias("start_time"),
+        *[F.max(c).cast("bigint").alias(c) for c in ("duration", "bytes_down", "bytes_up")],
+        F.max(cause).alias("cause"), F.count("*").alias("records"))
+    is_open = F.col("r.state") == "A"
+    return merged.select(
+        "session_id", "phone", "r.bras", "r.dslam", "start_time", "r.last_update", is_open.alias("is_open"),
+        "duration", "bytes_down", "bytes_up",
+        F.when(is_open, "none").otherwise(F.coalesce("cause", F.lit("none"))).alias("termination_cause"),
+        "records")
+
+
+def session_count_history(records: DataFrame, bucket_seconds: int = 120,
+                          by: tuple[str, ...] = ("bras", "dslam")) -> DataFrame:
+    """Open sessions per element, or per other columns ``by``, at the end of every bucket.
 
     Plan: (1) reduce records to the deciding record per session and bucket
     (partial aggregation); (2) per session, ``lag`` over its buckets turns
@@ -112,40 +134,36 @@ def session_count_history(records: DataFrame, bucket_seconds: int = 120) -> Data
     step = bucket_seconds * 1000
     bucketed = records.withColumn("time_millis", bucket_end_millis("last_update", bucket_seconds))
     key = F.struct(F.col("last_update"), (F.col("state") != F.lit("A")).alias("not_start"),
-                   F.col("nas_port"), F.col("bras"), F.col("dslam"), F.col("state"))
+                   F.col("nas_port"), F.col("bras"), *[F.col(c) for c in by if c != "bras"], F.col("state"))
     per_bucket = (bucketed.groupBy("session_id", "time_millis")
                   .agg(F.max(key).alias("r"))
                   .select("session_id", "time_millis",
-                          F.col("r.bras").alias("bras"), F.col("r.dslam").alias("dslam"),
+                          *[F.col(f"r.{c}").alias(c) for c in by],
                           F.coalesce(F.col("r.state") == "A", F.lit(False)).alias("is_open")))
     by_session = Window.partitionBy("session_id").orderBy("time_millis")
     with_prev = per_bucket.select(
-        "time_millis", "bras", "dslam", "is_open",
-        F.lag("bras").over(by_session).alias("prev_bras"),
-        F.lag("dslam").over(by_session).alias("prev_dslam"),
+        "time_millis", *by, "is_open",
+        *[F.lag(c).over(by_session).alias(f"prev_{c}") for c in by],
         F.coalesce(F.lag("is_open").over(by_session), F.lit(False)).alias("prev_open"))
-    changes = with_prev.filter(
-        (F.col("is_open") != F.col("prev_open"))
-        | (F.col("is_open") & ~(F.col("bras").eqNullSafe(F.col("prev_bras"))
-                                & F.col("dslam").eqNullSafe(F.col("prev_dslam")))))
-    plus = changes.filter("is_open").select("time_millis", "bras", "dslam", F.lit(1).alias("delta"))
+    same_place = F.struct(*by).eqNullSafe(F.struct(*[F.col(f"prev_{c}").alias(c) for c in by]))
+    changes = with_prev.filter((F.col("is_open") != F.col("prev_open")) | (F.col("is_open") & ~same_place))
+    plus = changes.filter("is_open").select("time_millis", *by, F.lit(1).alias("delta"))
     minus = changes.filter("prev_open").select(
-        "time_millis", F.col("prev_bras").alias("bras"), F.col("prev_dslam").alias("dslam"),
-        F.lit(-1).alias("delta"))
+        "time_millis", *[F.col(f"prev_{c}").alias(c) for c in by], F.lit(-1).alias("delta"))
     deltas = (plus.unionByName(minus)
-              .groupBy("time_millis", "bras", "dslam")
+              .groupBy("time_millis", *by)
               .agg(F.sum("delta").alias("delta"))
               .filter(F.col("delta") != 0))
-    by_element = Window.partitionBy(*ELEMENT).orderBy("time_millis")
+    by_place = Window.partitionBy(*by).orderBy("time_millis")
     last = bucketed.agg(F.max("time_millis")).scalar()
     counts = deltas.select(
-        "bras", "dslam", "time_millis",
-        F.sum("delta").over(by_element.rowsBetween(Window.unboundedPreceding, 0)).alias("sessions"),
-        F.lead("time_millis").over(by_element).alias("_next"))
+        *by, "time_millis",
+        F.sum("delta").over(by_place.rowsBetween(Window.unboundedPreceding, 0)).alias("sessions"),
+        F.lead("time_millis").over(by_place).alias("_next"))
     return (counts
             .filter(F.col("sessions") > 0)
             .select(F.explode(F.sequence(
                         F.col("time_millis"),
                         F.coalesce(F.col("_next") - F.lit(step), last),
                         F.lit(step).cast("bigint"))).alias("time_millis"),
-                    "bras", "dslam", F.col("sessions").cast("bigint").alias("sessions")))
+                    *by, F.col("sessions").cast("bigint").alias("sessions")))

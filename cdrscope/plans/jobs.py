@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrscope.operators import anomalies, pairing, rates, reports, sessions, topology
+from cdrscope.operators import (anomalies, arrivals, pairing, rates, reboots, reports, sessions, topology,
+                                traffic)
 from cdrscope.session import use_utc
 from cdrscope.sources import lines as line_source
 from cdrscope.sources import sinks, tables
@@ -124,6 +125,26 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.threshold_alerts(cdr_stats(spark, data_dir), DEFAULT_THRESHOLDS)
 
 
+def stop_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each termination cause among an element's stops per bucket."""
+    return rates.stop_cause_mix(_records(spark, data_dir), DEFAULT_STATS)
+
+
+def traffic_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Octets per element and hour."""
+    return traffic.traffic_volume_history(_records(spark, data_dir))
+
+
+def bras_reboot_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buckets in which a BRAS dropped many sessions that soon came back."""
+    return reboots.bras_reboot_events(_records(spark, data_dir))
+
+
+def late_record_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that a live job would drop at different allowed latenesses."""
+    return arrivals.late_record_forecast(_records(spark, data_dir))
+
+
 def outage_filtered_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics after removing traffic of out-of-service elements."""
     outages = tables.read(spark, data_dir, tables.OUTAGE_LIST)
@@ -183,6 +204,17 @@ def session_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_count_history(_records(spark, data_dir), DEFAULT_STATS.bucket_seconds)
 
 
+def server_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open sessions per accounting server at the end of every bucket."""
+    return sessions.session_count_history(_records(spark, data_dir), DEFAULT_STATS.bucket_seconds,
+                                          by=("last_server",))
+
+
+def session_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session with its subscriber, place, times, traffic and end cause."""
+    return sessions.session_ledger(_records(spark, data_dir))
+
+
 # --- anomalies --------------------------------------------------------------
 
 def rolling_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:

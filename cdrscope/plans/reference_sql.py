@@ -61,6 +61,12 @@ SQL_FOR_JOB = {
     "dslam_index": "dslam_ids",
     "event_drilldown": "first_dslam_rate_history",
     "element_overview": "element_health",
+    "stop_cause_mix": "stop_causes",
+    "traffic_volume_history": "hourly_traffic",
+    "bras_reboot_events": "server_reboots",
+    "late_record_forecast": "late_records",
+    "server_load_history": "server_session_history",
+    "session_ledger": "session_summaries",
 }
 
 # Live jobs whose final result, once every record has arrived and every

@@ -6,6 +6,7 @@ the sinks of :mod:`cdrscope.sources.sinks`:
 * ``run_ingest``          – records table and quarantine table from record files;
 * ``run_stats``           – statistics upserted into the history (retry-safe);
 * ``run_session_monitor`` – current open-session counts replacing the old ones;
+* ``run_session_ledger``  – one row per session, replacing the table;
 * ``run_main_job``        – ingest, statistics and session counts in one run;
 * ``run_anomaly_job``     – ingest, then count, score and event-log snapshots;
 * ``run_anomaly_monitor`` – the same snapshots from typed records;
@@ -78,6 +79,11 @@ def run_session_monitor(spark: SparkSession, records: DataFrame, sessions_path:
     return counts
 
 
+def run_session_ledger(records: DataFrame, ledger_path: str) -> None:
+    """Write one row per session of enriched ``records``, replacing the table."""
+    sinks.replace_table(sessions.session_ledger(records), ledger_path)
+
+
 def run_main_job(spark: SparkSession, source: str, out_dir: str,
                  params: rates.StatsParams = rates.StatsParams(),
                  thresholds: rates.Thresholds | None = None) -> dict[str, str]:
