@@ -17,7 +17,8 @@ Jobs (``--input`` is a folder where files land):
 * ``masked``   – records of in-service elements (``--outages`` names the
   outage list, re-read every batch) landed in ``--out``.
 
-Record inputs are Parquet files of typed records.  ``--once`` processes
+Record inputs are Parquet files of typed records, or raw record files with
+``--record-files``.  ``--once`` processes
 what has landed and stops; otherwise the query runs until stopped, with a
 ``--trigger-seconds`` processing-time trigger.
 """
@@ -30,7 +31,7 @@ from cdrscope.operators.anomalies import AnomalyParams
 from cdrscope.operators.rates import StatsParams
 from cdrscope.session import build_session
 from cdrscope.streaming import counters, ingest, scores, sessions
-from cdrscope.streaming.sources import line_stream, record_stream
+from cdrscope.streaming.sources import line_stream, record_file_stream, record_stream
 
 JOBS = ("ingest", "counters", "stats", "sessions", "anomaly", "masked")
 
@@ -43,6 +44,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--outages", help="outage list table (for the masked job)")
     parser.add_argument("--parquet-lines", action="store_true", help="input holds Parquet lines")
+    parser.add_argument("--record-files", action="store_true", help="input holds raw record files")
+    parser.add_argument("--bucket-seconds", type=int, default=StatsParams.bucket_seconds)
+    parser.add_argument("--short-stop-seconds", type=int, default=StatsParams.short_stop_seconds)
+    parser.add_argument("--min-records", type=int, default=StatsParams.min_records)
     parser.add_argument("--by-dslam", action="store_true", help="count sessions per DSLAM and print")
     parser.add_argument("--debounce", action="store_true", help="merge bursts of anomaly events")
     parser.add_argument("--allowed-lateness", default=counters.DEFAULT_LATENESS)
@@ -60,19 +65,22 @@ def start(args: argparse.Namespace):
     if args.job == "ingest":
         lines = line_stream(spark, args.input, args.max_files_per_trigger, text=not args.parquet_lines)
         return ingest.start_ingest(lines, args.out, args.checkpoint, available_now=once, processing_seconds=every)
-    records = record_stream(spark, args.input, args.max_files_per_trigger)
+    read = record_file_stream if args.record_files else record_stream
+    records = read(spark, args.input, args.max_files_per_trigger)
+    settings = StatsParams(args.bucket_seconds, args.short_stop_seconds, args.min_records)
     if args.job == "counters":
         return counters.start_counters(records, args.out, args.checkpoint,
+                                       bucket_seconds=args.bucket_seconds, short_stop_seconds=args.short_stop_seconds,
                                        allowed_lateness=args.allowed_lateness, available_now=once, processing_seconds=every)
     if args.job == "stats":
-        return counters.start_stats(records, args.out, args.checkpoint, StatsParams(),
+        return counters.start_stats(records, args.out, args.checkpoint, settings,
                                     args.allowed_lateness, available_now=once, processing_seconds=every)
     if args.job == "sessions":
         by = ("dslam",) if args.by_dslam else ("bras", "dslam")
         return sessions.start_session_counts(records, args.out, args.checkpoint, by=by,
                                              echo=args.by_dslam, available_now=once, processing_seconds=every)
     if args.job == "anomaly":
-        return scores.start_anomaly(records, args.out, args.checkpoint, AnomalyParams(),
+        return scores.start_anomaly(records, args.out, args.checkpoint, AnomalyParams(bucket_seconds=args.bucket_seconds),
                                     args.allowed_lateness, args.debounce, available_now=once, processing_seconds=every)
     if not args.outages:
         raise SystemExit("--outages is required for the masked job")

@@ -16,20 +16,18 @@ the sinks of :mod:`cdrscope.sources.sinks`:
 
 Parsed records are written once and read back by the later steps, so the
 text is parsed a single time and each step starts from a columnar table.
-Lineage is cut with ``checkpoint()`` in the folder named by
-``spark.checkpoint.dir``; when that is unset, a ``_checkpoints`` folder
-next to the outputs is used.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrscope.operators import anomalies, rates, reports, sessions, topology
-from cdrscope.session import checkpoint_root, use_utc
+from cdrscope.session import use_utc
 from cdrscope.sources import lines as line_source
 from cdrscope.sources import sinks
 
@@ -48,17 +46,17 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
 def run_ingest(spark: SparkSession, source: str, records_path: str, quarantine_path: str) -> DataFrame:
     """Parse every line once; accepted records and rejected lines go to two tables.
 
-    The validated lines are checkpointed (in the session's checkpoint
-    folder), so the text is parsed a single time for both outputs.  Both
-    tables are replaced, so rerunning over the same input writes the same
-    rows.  Returns the records table as written.
+    The validated lines stay on the executors' disks until both tables are
+    written, so the text is parsed a single time and nothing is left behind;
+    what a lost executor held is parsed again.  Both tables are replaced, so
+    rerunning over the same input writes the same rows.  Returns the records
+    table as written.
     """
     use_utc(spark)
-    checkpoint_root(spark, fallback_parent=os.path.dirname(records_path.rstrip("/")))
-    lines = line_source.spread_for_parsing(read_lines(spark, source))
-    validated = line_source.validate_lines(lines).checkpoint()
+    validated = line_source.validate_lines(read_lines(spark, source)).persist(StorageLevel.DISK_ONLY)
     sinks.replace_table(line_source.accepted_records(validated), records_path)
     sinks.replace_table(line_source.rejected_lines(validated), quarantine_path)
+    validated.unpersist()
     return spark.read.parquet(records_path)
 
 
@@ -124,10 +122,12 @@ def run_anomaly_monitor(spark: SparkSession, records: DataFrame, out_dir: str,
     """
     paths = _paths(out_dir, "session_counts", "scores", "event_log")
     sinks.write_snapshot(sessions.session_monitor(records, params.bucket_seconds), paths["session_counts"])
-    counters = rates.cdr_counters(records, params.bucket_seconds)
+    # The scores, the log and the latest bucket all come from these counters.
+    counters = rates.cdr_counters(records, params.bucket_seconds).persist()
     scores = anomalies.sigma_scores_from_counters(counters, params, anomalies.latest_bucket(counters))
     sinks.write_snapshot(scores.select(*anomalies.SCORE_COLUMNS), paths["scores"])
     sinks.write_snapshot(anomaly_log(counters, scores, params, debounce), paths["event_log"])
+    counters.unpersist()
     return paths
 
 

@@ -65,20 +65,6 @@ def cdr_scan(spark: SparkSession, folder: str, stream: bool = False,
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread lines over the cluster's cores when the scan has fewer splits.
-
-    Parsing is CPU work per line.  A large input already arrives in many
-    splits and is left alone; a small input held in a few files (or one
-    Parquet row group) is redistributed round-robin so that every core
-    parses.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Lines with their stripped fields and ``reject_reason`` (null when accepted).
 

@@ -55,15 +55,16 @@ def read_stats_history(spark: SparkSession, path: str) -> DataFrame:
 def merge_stats(new_stats: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Every new row, plus one copy of each stored row whose key has no new row.
 
-    Copies among the new rows (a retried input) collapse to one per key.
+    Copies among the new rows (a retried input) collapse to one per key.  New
+    and stored rows go through one aggregation by key, in which new rows win.
     """
-    new_rows = new_stats.select(*STATS_COLUMNS).dropDuplicates(STATS_KEY)
-    if stored is None:
-        return new_rows
-    kept = (stored.select(*STATS_COLUMNS)
-            .dropDuplicates(STATS_KEY)
-            .join(new_rows.select(*STATS_KEY), STATS_KEY, "left_anti"))
-    return new_rows.unionByName(kept)
+    values = F.struct(*[c for c in STATS_COLUMNS if c not in STATS_KEY])
+    rows = new_stats.select(*STATS_KEY, F.struct(F.lit(1).alias("new"), values.alias("values")).alias("row"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(
+            *STATS_KEY, F.struct(F.lit(0).alias("new"), values.alias("values")).alias("row")))
+    return (rows.groupBy(*STATS_KEY).agg(F.max("row").alias("row"))
+            .select(*STATS_KEY, "row.values.*").select(*STATS_COLUMNS))
 
 
 def upsert_stats(spark: SparkSession, new_stats: DataFrame, path: str) -> None:
