@@ -3,7 +3,8 @@
 Only suffixes at anchors (content-selected minimisers) are kept, and of these
 only those whose first words occur again.  Sorted, each suffix stands next to the
 one it shares most words with.  Neighbours are compared, and matches are extended
-to the right and to the left of the anchor.
+to the right and to the left of the anchor.  Where more suffixes start with the same
+words than are compared, the passages around the anchor are counted by their hash.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from cdrscope.llm.anchors import run_length, suspects, with_text_ids
 from cdrscope.llm.tables import read
-from cdrscope.llm.text import slices, word_hashes
+from cdrscope.llm.text import mix, run_hashes, slices, word_hashes
 
 MIN_WORDS = 50
-# How many suffixes before it each one is compared with.  The nearest shares most
-# words to the right; one of the others may share more to the left.
+# How many suffixes before it each one is compared with.  This decides most passages
+# at once, in particular those with many copies; any number gives the same result.
 NEIGHBOURS = 8
 
 
@@ -42,11 +43,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     are ignored.
 
     The suffixes are range partitioned by their own words and place, so a passage
-    that a third of all documents hold is spread over many tasks.  The first and
-    last suffix of each task are compared in a second, small step.
+    that a third of all documents hold is spread over many tasks.
     """
     right, left = min_words, min_words - run_length(min_words)
-    columns = ["text_id", "at"]
     named = with_text_ids(docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,43 +72,51 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                         "at": at[part], "suffix": pa.array([row.tobytes() for row in suffix], pa.binary())})
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare each suffix with those just before it; the task's first and last ones go on."""
-        tail = None
+        """Compare each suffix with those just before it; passages that may also occur further off get a hash."""
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if tail is None:
-                yield edge(batch.slice(0, NEIGHBOURS))
-            else:
-                batch = pa.Table.from_batches([tail, batch]).combine_chunks().to_batches()[0]
-            tail = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
             words = np.frombuffer(b"".join(batch.column("suffix").to_pylist()), ">u4").reshape(batch.num_rows, -1)
+            # Of the passages that hold the anchor, each is told by its words to the left of it.
+            lead = np.arange(left + 1)
+            known = np.zeros((len(words), left + 1), bool)
             for gap in range(1, min(NEIGHBOURS + 1, len(words))):
                 after = _shared(words[gap:, :right], words[:-gap, :right])
                 before = _shared(words[gap:, right:], words[:-gap, right:])
+                known[gap:] |= (lead >= min_words - after[:, None]) & (lead <= before[:, None])
                 found = np.flatnonzero(after + before >= min_words)
                 for side in (0, gap):
-                    rows = batch.take(pa.array(found + side))
-                    at = rows.column("at").to_numpy()
-                    yield pa.record_batch({
-                        "text_id": rows.column("text_id"), "at": rows.column("at"),
-                        "start": at - before[found].astype(np.int32), "end": at + after[found].astype(np.int32),
-                        "suffix": pa.nulls(len(rows), pa.binary())})
-        if tail is not None:
-            yield edge(tail)
-
-    def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
-        none = pa.nulls(len(rows), pa.int32())
-        return pa.record_batch([rows.column("text_id"), rows.column("at"), none, none, rows.column("suffix")],
-                               names=["text_id", "at", "start", "end", "suffix"])
-
-    schema = "text_id long, at int, start int, end int, suffix binary"
-    order = ["suffix", *columns]
+                    yield places(batch, found + side, -before[found], after[found])
+            # Suffixes between two occurrences share the words to the right, so the first one
+            # that wasn't compared, or the batch's last, tells if there can be others.
+            number = np.arange(len(words))
+            after = np.maximum(*(_shared(words[:, :right], words[np.clip(number + step, 0, len(words) - 1), :right])
+                                 for step in (-NEIGHBOURS - 1, NEIGHBOURS + 1)))
+            before = _shared(words[:, right:], words[:, right:])
+            # One of several compared occurrences stands for all.
+            row, lead = np.nonzero((lead >= min_words - after[:, None]) & (lead <= before[:, None]) & ~known)
+            some, place = np.unique(row, return_inverse=True)
+            if len(some):
+                text = np.concatenate([words[some, right:][:, ::-1], words[some, :right]], axis=1)
+                hashes = run_hashes(mix(text.ravel()), min_words)[place * text.shape[1] + left - lead]
+                yield places(batch, row, -lead, min_words - lead, pa.array(hashes.view(np.int64)))
+
+    def places(batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray,
+               passage: pa.Array | None = None) -> pa.RecordBatch:
+        at = batch.column("at").to_numpy()[rows]
+        return pa.record_batch({
+            "text_id": batch.column("text_id").take(pa.array(rows)), "start": (at + start).astype(np.int32),
+            "end": (at + end).astype(np.int32), "passage": pa.nulls(len(rows), pa.int64()) if passage is None else passage})
+
+    order = ["suffix", "text_id", "at"]
     compared = (suspects(named, min_words).mapInArrow(cut, "text_id long, at int, suffix binary")
-                .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema).checkpoint())
-    edges = (compared.where("suffix is not null").select("text_id", "at", "suffix").distinct()
-             .coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, schema))
-    found = compared.union(edges).where("start is not null").select("text_id", "start", "end").distinct()
+                .repartitionByRange(*order).sortWithinPartitions(*order)
+                .mapInArrow(compare, "text_id long, start int, end int, passage long").checkpoint())
+    single = compared.where("passage is not null")
+    place = F.struct("text_id", "start")
+    again = single.groupBy("passage").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+    found = (compared.where("passage is null").drop("passage")
+             .union(single.join(again, "passage").select("text_id", "start", "end")).distinct())
     # Join what overlaps within a text.
     by_start = Window.partitionBy("text_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

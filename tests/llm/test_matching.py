@@ -54,6 +54,17 @@ def test_repeated_passages(spark, texts):
     assert found == {i: out for i, out in enumerate(covered(texts, 50)[1]) if out}
 
 
+def test_repeats_that_end_in_a_common_line(spark):
+    """Pairs share 55 words, of which the last 40 also end many other texts."""
+    draw = random.Random(8)
+    some = lambda count: " ".join(f"w{draw.randrange(5000)}" for _ in range(count))
+    line = some(40)
+    shared = [some(15) for _ in range(40)]
+    found = [f"{some(30)} {start} {line} {some(9)}" for start in [*shared, *shared, *(some(15) for _ in range(400))]]
+    rows = suffixes.repeated_passages(table(spark, found)).collect()
+    assert sorted((row["doc_id"], row["start_word"], row["n_words"]) for row in rows) == [(i, 30, 55) for i in range(80)]
+
+
 @pytest.mark.parametrize("block", [512, 4])
 def test_similar_texts_are_linked(spark, texts, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
