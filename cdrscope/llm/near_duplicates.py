@@ -86,15 +86,17 @@ def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return common * (1 + threshold) >= threshold * (sizes[:, None] + sizes) - 1e-6
 
 
-def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS,
-                       trees: int = TREES, recall: float = RECALL) -> DataFrame:
+def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS,
+                  trees: int = TREES, recall: float = RECALL) -> DataFrame:
     """Join the texts of ``docs`` (doc_id, text) that are similar; one row per document.
 
     Two texts are linked if the sets of their ``words``-word n-grams have a
     Jaccard index of ``threshold`` or more; words are runs without ASCII white
     space, and a text with fewer words is a single n-gram.  Returns doc_id,
     class_id (the smallest doc_id that links lead to) and n_links (the number of
-    other documents linked directly, copies included).  Null texts and texts
+    other documents linked directly, copies included), with text_id (as in
+    :func:`cdrscope.llm.anchors.with_text_ids`) and root (the same for all texts of
+    a class, and null without words), which tell rows with equal ids apart.  Null texts and texts
     without words are linked to nothing and are classes of their own.  Rows that
     repeat an id are documents like others; other columns are ignored.
 
@@ -185,10 +187,16 @@ def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, words: int
               .withColumn("root", F.coalesce("root", "text_id")))
     classes = placed.groupBy("root").agg(F.min("first_id").alias("class_id"))
     placed = placed.join(classes, "root").select(
-        "text_id", "class_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "text_id", "root", "class_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("doc_id", "text_id").join(placed, "text_id", "left").select(
         "doc_id", F.when(F.col("text_id").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_id", "root")
+
+
+def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, words: int = WORDS,
+                       trees: int = TREES, recall: float = RECALL) -> DataFrame:
+    """doc_id, class_id and n_links of :func:`similar_texts`."""
+    return similar_texts(docs, threshold, words, trees, recall).select("doc_id", "class_id", "n_links")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

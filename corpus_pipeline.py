@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrscope.llm import languages, near_duplicates, packing, passages, quality
+from cdrscope.llm.anchors import with_text_ids
 from cdrscope.llm.tables import prepare, read
+from cdrscope.llm.text import ASCII_BLANKS
 from cdrscope.llm.tokenizing import vocabulary
 from cdrscope.session import checkpoint_root
 
@@ -37,12 +39,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates."""
+    """Keep the document with the smallest id of every class of near duplicates.
+
+    Classes are told apart by their texts, so ids may be null or repeated.  Documents
+    without words are classes of their own.
+    """
     prepare(spark)
-    classes = near_duplicates.similarity_classes(docs)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return (docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"])).select(*docs.columns)
-            .dropDuplicates(["doc_id"]))
+    first = (near_duplicates.similar_texts(docs).where("root is not null").groupBy("root")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first"))
+             .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_id").alias("first_text")))
+    named = with_text_ids(docs, carried=docs.columns).where("n_words > 0")
+    kept = (named.join(first, (F.col("text_id") == F.col("first_text")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+            .dropDuplicates(["text_id"]).select("row.*"))
+    return kept.union(docs.where(F.coalesce(F.btrim("text", F.lit(ASCII_BLANKS.decode())), F.lit("")) == ""))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

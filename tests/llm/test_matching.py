@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cdrscope.llm import anchors, near_duplicates, passages, suffixes, vantage, voronoi
 
 
@@ -77,6 +78,14 @@ def test_similar_texts_are_linked(spark, texts, monkeypatch, block):
     assert sorted(map(tuple, rows)) == [(i, root[i], len(links[i])) for i in sorted(links)]
 
 
+def test_one_of_each_class_stays_whatever_its_id(spark):
+    rows = [(1, "a b c d e f"), (1, "g h i j k l"), (2, "a b  c d e f"), (None, "m n o p q r"), (None, "s t u v w x"),
+            (3, "s t u v w x"), (4, "y z"), (4, "y z"), (None, None), (None, None), (5, " "), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:2] + rows[3:4] + rows[5:7] + rows[8:])
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(2)
