@@ -34,13 +34,16 @@ def _cells(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndar
     return cell, np.sqrt(((vectors - pivots[cell]) ** 2).sum(axis=1))
 
 
-def _lower_bounds(queries: np.ndarray, pivots: np.ndarray, cell: np.ndarray, away: np.ndarray,
-                  k: int) -> np.ndarray:
+def _lower_bounds(queries: np.ndarray, query_ids: np.ndarray, pivots: np.ndarray, cell: np.ndarray,
+                  away: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Scores that each query's k-th result reaches: vectors near a pivot score nearly as it does."""
+    if len(cell) < k:
+        return np.full(len(queries), -np.inf)
     norms = np.sqrt((queries ** 2).sum(axis=1))
     least = queries @ pivots[cell].T - norms[:, None] * away
-    # One more than k, as a query may find itself.
-    return np.partition(least, -(k + 1), axis=1)[:, -(k + 1)] if len(cell) > k else np.full(len(queries), -np.inf)
+    # Rows with the query's own id are no results of it, however many there are.
+    least[query_ids[:, None] == ids] = -np.inf
+    return np.partition(least, -k, axis=1)[:, -k]
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = PIVOTS,
@@ -51,7 +54,8 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = P
     has query_id, rank (from 1), vec_id and score (long); ties go to the smaller
     vec_id.  Vectors that are null, empty or hold null or non-finite components
     take no part, nor do vectors of another length than most.  Rows that share an
-    id are all kept, and none of them is another's result.  With fewer than ``k``
+    id are all kept, and none of them is another's result; copies of a query row ask
+    once.  With fewer than ``k``
     candidates all are returned; an empty table gives no rows.
     """
     rows = usable(vectors).withColumn("size", F.size("embedding"))
@@ -76,18 +80,20 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = P
 
     # Summary: the k + 1 vectors nearest to each pivot, so pivots times k + 1 numbers at most.
     def nearest_to_pivot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, away = np.zeros(0, np.int64), np.zeros(0)
+        cell, away, ids = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
         for batch in batches:
             cell = np.append(cell, batch.column("cell").to_numpy())
             away = np.append(away, batch.column("away").to_numpy())
+            ids = np.append(ids, batch.column("vec_id").to_numpy())
             kept = best(cell, away, k + 1)
-            cell, away = cell[kept], away[kept]
-        yield pa.record_batch({"cell": cell, "away": away})
+            cell, away, ids = cell[kept], away[kept], ids[kept]
+        yield pa.record_batch({"cell": cell, "away": away, "vec_id": ids})
 
-    parts = placed.select("cell", "away").mapInArrow(nearest_to_pivot, "cell long, away double").toArrow()
-    cell, away = parts.column("cell").to_numpy(), parts.column("away").to_numpy()
+    parts = placed.select("cell", "away", "vec_id").mapInArrow(
+        nearest_to_pivot, "cell long, away double, vec_id long").toArrow()
+    cell, away, ids = (parts.column(name).to_numpy() for name in ("cell", "away", "vec_id"))
     kept = best(cell, away, k + 1)
-    summary = cell[kept], away[kept]
+    summary = cell[kept], away[kept], ids[kept]
 
     # Groups: queries of neighbouring cells up to a size; a larger cell is split.
     counts = {row["cell"]: row["count"] for row in placed.where("asks").groupBy("cell").count().collect()}
@@ -103,14 +109,15 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = P
     at = F.col("cell").cast("int") + 1
     own_group = (F.element_at(F.array(*map(F.lit, first)), at) + F.pmod(
         F.xxhash64("vec_id"), F.element_at(F.array(*map(F.lit, parts_of)), at))).cast("long")
-    queries = placed.where("asks").withColumn("group", own_group)
+    queries = placed.where("asks").dropDuplicates(["vec_id", "embedding"]).withColumn("group", own_group)
 
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per group: the least k-th score, the largest norm, each pivot's largest score."""
         for batch in batches:
             if batch.num_rows:
                 vector, own = matrix(batch.column("embedding")), batch.column("group").to_numpy()
-                least, score = _lower_bounds(vector, centres, *summary, k), vector @ centres.T
+                asked_by = batch.column("vec_id").to_numpy(zero_copy_only=False)
+                least, score = _lower_bounds(vector, asked_by, centres, *summary, k), vector @ centres.T
                 norm = np.sqrt((vector ** 2).sum(axis=1))
                 for group in np.unique(own):
                     rows = own == group
@@ -119,7 +126,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = P
                         "score": pa.array([score[rows].max(axis=0)], pa.list_(pa.float64()))})
 
     bounds: dict[int, tuple] = {}
-    for row in queries.select("embedding", "group").mapInArrow(
+    for row in queries.select("vec_id", "embedding", "group").mapInArrow(
             bound, "group long, least double, norm double, score array<double>").collect():
         least, norm, score = bounds.get(row["group"], (np.inf, 0.0, -np.inf))
         bounds[row["group"]] = (min(least, row["least"]), max(norm, row["norm"]),

@@ -105,6 +105,13 @@ def test_inner_product_search_is_exact(vectors):
     assert voronoi.top_scores(vectors[0].limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_inner_product_search_with_repeated_query_rows(spark):
+    rows = [(0, [9.0, 0.0])] * 8 + [(i, [float(-i), 0.0]) for i in range(1, 9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = voronoi.top_scores(vectors, F.col("vec_id") == 0, k=5, pivots=16)
+    assert sorted(map(tuple, found.collect())) == [(0, i, i, -9 * i) for i in range(1, 6)]
+
+
 def test_vantage_trees_are_exact_at_factor_one(vectors):
     found = vantage.nearest(vectors[0], F.col("vec_id") % 10 == 0, k=4, relaxation=1.0, shard_vectors=300)
     usable, expected = [(i, np.array(v)) for i, v in vectors[1] if any(v)], []
