@@ -1,10 +1,9 @@
 """Similarity join of documents by the Jaccard index of their word n-grams.
 
-Every distinct text gets a MinHash signature, cut into one label per tree of an
-LSH forest.  A label is a path in a prefix trie; texts that share a prefix in any
-tree are candidates.  Matched prefixes are shortened from the full label until
-pairs at the threshold are found with the target recall.  Candidates are then
-verified on their whole n-gram sets.
+Every distinct text gets a MinHash signature, cut into bands of equal length; texts
+that share a band are candidates.  Bands are as long as they can be for pairs at the
+threshold to be found with the target recall.  Candidates are then verified on their
+whole n-gram sets.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from cdrscope.llm.text import owners, sequence_hashes, slices, text_runs, word_h
 
 WORDS = 5
 THRESHOLD = 0.8
+# Bands of a signature, and the most bytes that one may have.
 TREES = 40
 LABEL_LENGTH = 10
 RECALL = 0.9999
@@ -31,7 +31,7 @@ BLOCK_TEXTS = 512
 
 def prefix_length(threshold: float, trees: int = TREES, longest: int = LABEL_LENGTH,
                   recall: float = RECALL) -> int:
-    """The longest label prefix that finds pairs at ``threshold`` with ``recall`` at least."""
+    """The longest band that finds pairs at ``threshold`` with ``recall`` at least."""
     for length in range(longest, 1, -1):
         if 1 - (1 - threshold ** length) ** trees >= recall:
             return length
@@ -52,7 +52,7 @@ def ngrams(counts: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def labels(runs: np.ndarray, owner: np.ndarray, texts: int, trees: int, length: int) -> np.ndarray:
-    """The first ``length`` bytes of each text's label in every tree: array (texts, trees, length)."""
+    """The bands of each text, of ``length`` bytes: array (texts, trees, length)."""
     random = np.random.default_rng(7)
     factors = random.integers(0, 1 << 31, trees * length, np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = random.integers(0, 1 << 32, trees * length, np.uint32)
@@ -101,7 +101,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, words: int = WO
     repeat an id are documents like others; other columns are ignored.
 
     Copies are counted, not joined: only distinct texts are compared.  Texts that
-    share trie nodes are first tied to the node's smallest text, which gives
+    share a band are first tied to the smallest text with it, which gives
     groups of candidates without listing pairs; groups are compared in blocks of
     bounded size that return link counts and one tie per text.
     """
