@@ -4,7 +4,8 @@ Places that might repeat are gathered in reference shards of bounded size.  Each
 shard gets a suffix automaton over its passages, which counts how often every
 sequence of words occurs.  Streaming the passages through it gives, at every
 word, the length of the longest sequence ending there that occurs elsewhere too;
-where that reaches the threshold, the words are removed.
+where that reaches the threshold, the words are removed.  Passages of a group that
+takes several shards are also counted by hash over all of them.
 """
 
 from __future__ import annotations
