@@ -3,8 +3,9 @@
 Encoding keeps an agenda of adjacent symbol pairs ordered by the score of the
 piece they would make, the leftmost first among equals, and joins the best pair
 until none is in the vocabulary.  Characters without a piece become their UTF-8
-bytes.  Every distinct piece of text that a worker encodes is compared with the
-``sentencepiece`` library, one call per Arrow batch; a difference is an error.
+bytes.  Every distinct piece of text that a worker encodes, and every text that it
+decodes, is compared with the ``sentencepiece`` library, one call each per Arrow
+batch; a difference is an error.
 """
 
 from __future__ import annotations
@@ -137,6 +138,16 @@ class MergeVocabulary:
         shown = np.flatnonzero(self._lengths[ids])
         return text[1:] if len(shown) and self._opens[ids[shown[0]]] else text
 
+    def decode_all(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The texts of ``ids``, cut at the n + 1 ``offsets``, as the library decodes them too."""
+        parts = [ids[start:end] for start, end in zip(offsets[:-1], offsets[1:])]
+        decoded = [self.decode(part) for part in parts]
+        expected = self._library.decode([part.tolist() for part in parts], num_threads=1) if parts else []
+        for part, text, other in zip(parts, decoded, expected, strict=True):
+            if text != other:
+                raise AssertionError(f"{part[:20].tolist()}... gives {text[:80]!r}, not the library's {other[:80]!r}")
+        return decoded
+
 
 @functools.lru_cache(maxsize=2)
 def merge_vocabulary(model: bytes) -> MergeVocabulary:
@@ -159,12 +170,9 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, offsets = vocabulary_.encode(rows.column("text"))
-                hashes, decoded = [], []
-                for start, end in zip(offsets[:-1], offsets[1:]):
-                    own = ids[start:end]
-                    hashes.append(hashlib.sha256(own.astype("<u4")).hexdigest())
-                    text = vocabulary_.decode(own)
-                    decoded.append(hashlib.sha256(text.encode()).hexdigest())
+                hashes = [hashlib.sha256(ids[start:end].astype("<u4")).hexdigest()
+                          for start, end in zip(offsets[:-1], offsets[1:])]
+                decoded = [hashlib.sha256(text.encode()).hexdigest() for text in vocabulary_.decode_all(ids, offsets)]
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id"), "n_tokens": pa.array(np.diff(offsets)),
                     "ids_sha256": pa.array(hashes, pa.string()),

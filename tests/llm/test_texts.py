@@ -57,6 +57,15 @@ def test_merges_equal_the_library():
         assert own.decode(row) == library.decode(row)
 
 
+def test_a_text_decoded_unlike_the_library_is_an_error(monkeypatch):
+    own = merges.MergeVocabulary(vocabulary("piece_bpe_32k.model"))
+    ids, offsets = own.encode(pa.array(ODD))
+    assert len(own.decode_all(ids, offsets)) == len(ODD)
+    monkeypatch.setattr(own, "decode", lambda ids: "other")
+    with pytest.raises(AssertionError, match="library"):
+        own.decode_all(ids, offsets)
+
+
 def test_packing_places_every_token_once(spark):
     rows = packing.pack_documents(table(spark, ODD * 3), vocabulary("word_bpe_49k.json")).toPandas()
     for _, own in rows.groupby("doc_id"):
