@@ -25,7 +25,7 @@ DIMENSIONS = 8
 RUNS = (3, 4, 5)
 DITTO = "\u3003"
 # At most this many labelled documents are fetched for training.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 4000
 GOOD_FROM = 0.3
 
 
@@ -77,14 +77,14 @@ class QualityModel:
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_table": None, "_vectors": self._vectors.astype(np.float32)}
 
-    def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 3, rate: float = 0.5,
+    def fit(self, texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, epochs: int = 3, rate: float = 0.5,
             batch_words: int = 4096) -> None:
         """Learn from texts with labels 0 and 1; without both labels only the bias is learned."""
         share = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
         self._bias = np.log(share)
         if len(set(labels.tolist())) < 2:
             return
-        counts, encoded = _tokens(pa.array(texts, pa.large_string()))
+        counts, encoded = _tokens(texts)
         # Word by word in blocks: the features of all words at once would need several times their size.
         parts = [_features(encoded.dictionary.slice(at, 16384)) for at in range(0, len(encoded.dictionary), 16384)]
         buckets, sizes = (np.concatenate(column).astype(np.int32) for column in zip(*parts))
@@ -141,10 +141,11 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     chosen = (labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents))
     # The sample has a fixed size, so broadcasting it is safe.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropna()
-            .toPandas().sort_values(["doc_id", "text", "quality"]))
+    # Texts stay in Arrow buffers, without a Python string for each.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropna().toArrow()
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "text", "quality")])
     model = QualityModel()
-    model.fit(rows["text"].tolist(), rows["quality"].to_numpy(np.int64))
+    model.fit(rows.column("text"), rows.column("quality").to_numpy().astype(np.int64))
     return model
 
 

@@ -113,3 +113,11 @@ def test_quality_learns_from_labels(spark):
     found = {r["doc_id"]: r for r in quality.score_quality(docs, quality.train(docs, labels)).collect()}
     assert len(found) == 202 and all(found[i]["predicted"] == i % 2 for i in range(130, 200))
     assert all(0 <= r["score"] <= 1 for r in found.values())
+
+
+def test_quality_is_learned_from_4000_labels(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(quality.QualityModel, "fit", lambda self, texts, labels: used.append((len(texts), len(labels))))
+    rows = spark.range(4100).selectExpr("id doc_id", "'some text' text", "cast(id % 2 as int) quality")
+    quality.train(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    assert used == [(4000, 4000)]
