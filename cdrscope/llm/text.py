@@ -87,7 +87,7 @@ def chunks(texts: pa.Array, blanks: bytes = ASCII_BLANKS) -> tuple[np.ndarray, p
     return counts, pieces
 
 
-def _word_edges(content: np.ndarray, offsets: np.ndarray,
+def word_edges(content: np.ndarray, offsets: np.ndarray,
                 blanks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs without blanks, and their number per text."""
     solid = ~_blank_table(blanks)[content]
@@ -108,7 +108,7 @@ def _word_edges(content: np.ndarray, offsets: np.ndarray,
 def words(texts: pa.Array, blanks: bytes = ASCII_BLANKS) -> tuple[np.ndarray, pa.Array]:
     """The words (runs without blanks) of all texts, and their number per text."""
     content, offsets = buffers(texts)
-    starts, ends, counts = _word_edges(content, offsets, blanks)
+    starts, ends, counts = word_edges(content, offsets, blanks)
     edges = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
     solid = np.ascontiguousarray(content[~_blank_table(blanks)[content]])
     return counts, pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges),
@@ -132,7 +132,7 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def _span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # Bytes are scrambled first, so the polynomial's low bits aren't plain sums of low bits.
     scrambled = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))[content]
     scrambled *= _powers(_BASE, len(content))
@@ -148,7 +148,7 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     if isinstance(strings, pa.DictionaryArray):
         return string_hashes(strings.dictionary)[strings.indices.to_numpy(zero_copy_only=False)]
     content, offsets = buffers(strings)
-    return _span_hashes(content, offsets[:-1], offsets[1:])
+    return span_hashes(content, offsets[:-1], offsets[1:])
 
 
 def word_hashes(texts: pa.Array, blanks: bytes = ASCII_BLANKS) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +157,8 @@ def word_hashes(texts: pa.Array, blanks: bytes = ASCII_BLANKS) -> tuple[np.ndarr
     Equal words have equal hashes in every batch, task and run.
     """
     content, offsets = buffers(texts)
-    starts, ends, counts = _word_edges(content, offsets, blanks)
-    return counts, _span_hashes(content, starts, ends)
+    starts, ends, counts = word_edges(content, offsets, blanks)
+    return counts, span_hashes(content, starts, ends)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
