@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ CHUNK_WORDS = 16
 BLANKS = b"\t "
 STOPS = b"\n\x0b\x0c\r!,.:;?"
 UNKNOWN = "und"
+# Partitions of the phrase table for each one that Spark is set to, and shares of phrases in each.
+PARTS = 4
 # Each language's best phrases are first chosen in so many parts.
 RANKING_PARTS = 64
 
@@ -75,10 +78,13 @@ def parse(langs: pa.Array, texts: pa.Array, max_words: int) -> pa.RecordBatch |
                      "owned": pa.array((after - first).astype(np.int32)), "n": pa.array(np.ones(len(first), np.int64))}, "n")
 
 
-def chunk_phrases(chunks: pa.RecordBatch, max_words: int) -> pa.RecordBatch:
-    """Phrases of up to ``max_words`` words that start at the owned words of ``chunks``, weighted: lang, phrase, n.
+def chunk_phrases(chunks: pa.RecordBatch, max_words: int, shares: int) -> pa.RecordBatch:
+    """Phrases of up to ``max_words`` words that start at the owned words of ``chunks``, weighted.
 
-    The empty phrase stands for every word, so its count is the number of words.
+    Returns a row for each language and share of the phrases: lang, share, phrases
+    (one a line) and times.  Phrases with the same first two words are neighbours
+    there, so they compress well.  The empty phrase stands for every word; its count
+    is the number of words.
     """
     content, offsets = buffers(chunks.column("chunk"))
     starts, ends, counts = word_edges(content, offsets, b" ")
@@ -91,10 +97,24 @@ def chunk_phrases(chunks: pa.RecordBatch, max_words: int) -> pa.RecordBatch:
     begin = np.concatenate([np.zeros(len(owned), np.int64), *(starts[at] for at in firsts)])
     length = np.concatenate([np.zeros(len(owned), np.int64),
                              *(ends[at + words] - starts[at] for words, at in enumerate(firsts))])
+    head = np.concatenate([np.zeros(len(owned), np.int64),
+                           *(ends[at + min(words, 1)] for words, at in enumerate(firsts))])
     source = np.concatenate([np.arange(len(owned)), *(chunk[at] for at in firsts)])
     n = weights[source]
     n[:len(owned)] *= owned
-    return _counted({"lang": langs.take(pa.array(source)), "phrase": _strings(content, begin, length), "n": pa.array(n)}, "n")
+    counted = _counted({"lang": langs.take(pa.array(source)), "head": pa.array(span_hashes(content, begin, head)),
+                        "phrase": _strings(content, begin, length), "n": pa.array(n)}, "n")
+
+    spoken = counted.column("lang").dictionary_encode()
+    number, heads = spoken.indices.to_numpy(), counted.column("head").to_numpy()
+    order = np.lexsort((heads, heads % np.uint64(shares), number))
+    number, share = number[order], (heads % np.uint64(shares)).astype(np.int32)[order]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(number) != 0) | (np.diff(share) != 0)]))
+    edges, order = pa.array(np.append(first, len(order)), pa.int32()), pa.array(order)
+    return pa.record_batch({
+        "lang": spoken.dictionary.take(pa.array(number[first])), "share": pa.array(share[first]),
+        "phrases": pc.binary_join(pa.ListArray.from_arrays(edges, counted.column("phrase").take(order)), pa.scalar("\n", pa.large_string())),
+        "times": pa.ListArray.from_arrays(edges, counted.column("n").take(order))})
 
 
 def phrase_counts(docs: DataFrame, max_words: int = 3) -> DataFrame:
@@ -113,15 +133,19 @@ def phrase_counts(docs: DataFrame, max_words: int = 3) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "chunk"):
-                yield chunk_phrases(rows, max_words)
+                yield chunk_phrases(rows, max_words, shares)
 
-    prepare(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare(spark)
+    # Most phrases of a corpus are rare, so their table is much longer than that of the texts.
+    parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = PARTS * parts
     dictionary = (docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
                   .mapInArrow(parse_texts, "lang string, chunk string, owned int, n long")
                   .groupBy("lang", "chunk", "owned").agg(F.sum("n").alias("n")))
-    # Counts come summed by batch, and most phrases are rare, so summing more before the shuffle would only fill memory.
-    return (dictionary.mapInArrow(count, "lang string, phrase string, n long").repartition("lang", "phrase")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    shared = dictionary.mapInArrow(count, "lang string, share int, phrases string, times array<long>").repartition(parts, "share")
+    return (shared.select("lang", "share", F.inline(F.arrays_zip(F.split("phrases", "\n", -1).alias("phrase"), F.col("times").alias("n"))))
+            .groupBy("share", "lang", "phrase").agg(F.sum("n").alias("n")).drop("share"))
 
 
 def _part(words: str, first: str, count: str) -> F.Column:

@@ -68,6 +68,7 @@ def test_chunks_hold_every_phrase_once(texts, max_words):
     parsed = phrases.parse(pa.array(["x"] * len(texts)), pa.array(texts, pa.string()), max_words)
     found = Counter()
     if parsed is not None:
-        for row in phrases.chunk_phrases(parsed, max_words).to_pylist():
-            found[row["lang"], row["phrase"]] += row["n"]
+        for row in phrases.chunk_phrases(parsed, max_words, 3).to_pylist():
+            for phrase, times in zip(row["phrases"].split("\n"), row["times"], strict=True):
+                found[row["lang"], phrase] += times
     assert found == brute_counts([("x", text) for text in texts], max_words)
