@@ -29,11 +29,15 @@ CHUNK_WORDS = 16
 BLANKS = b"\t "
 STOPS = b"\n\x0b\x0c\r!,.:;?"
 UNKNOWN = "und"
+# Phrases are counted in so many bytes of chunks at a time.
+COUNTED_BYTES = 3 << 20
 # Partitions of the phrase table for each one that Spark is set to, and shares of phrases in each.
 PARTS = 4
 # Each language's best phrases are first chosen in so many parts.
 RANKING_PARTS = 64
 
+# Of a phrase's sorting key, the bits that come from its first two words; its share is made of the first 24.
+HEAD_BITS = np.uint64(0xFFFFFFFFFF << 24)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SPACE = np.uint8(ord(" "))
 
@@ -51,6 +55,18 @@ def _counted(columns: dict[str, pa.Array], number: str) -> pa.RecordBatch:
     return summed.select([*keys, number]).combine_chunks().to_batches()[0]
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` joined to about ``COUNTED_BYTES`` each, so that equal phrases meet before they are sent on."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(one.nbytes for one in held) >= COUNTED_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
 def parse(langs: pa.Array, texts: pa.Array, max_words: int) -> pa.RecordBatch | None:
     """The distinct chunks of ``texts``: lang, chunk, owned (words that belong to it) and n."""
     content, offsets = buffers(texts)
@@ -102,19 +118,24 @@ def chunk_phrases(chunks: pa.RecordBatch, max_words: int, shares: int) -> pa.Rec
     source = np.concatenate([np.arange(len(owned)), *(chunk[at] for at in firsts)])
     n = weights[source]
     n[:len(owned)] *= owned
-    counted = _counted({"lang": langs.take(pa.array(source)), "head": pa.array(span_hashes(content, begin, head)),
-                        "phrase": _strings(content, begin, length), "n": pa.array(n)}, "n")
-
-    spoken = counted.column("lang").dictionary_encode()
-    number, heads = spoken.indices.to_numpy(), counted.column("head").to_numpy()
-    order = np.lexsort((heads, heads % np.uint64(shares), number))
-    number, share = number[order], (heads % np.uint64(shares)).astype(np.int32)[order]
+    spoken = langs.dictionary_encode()
+    number = spoken.indices.to_numpy()[source]
+    # One key sorts by share, by the first two words and by the phrase, as far as it matters here.
+    head, whole = span_hashes(content, begin, head), span_hashes(content, begin, begin + length)
+    order = np.lexsort(((head & HEAD_BITS) | (whole & ~HEAD_BITS), number))
+    found, number, head = _strings(content, begin[order], length[order]), number[order], head[order]
+    share = ((head >> np.uint64(40)) * np.uint64(shares) >> np.uint64(24)).astype(np.int32)
+
+    new = np.ones(len(order), bool)
+    new[1:] = pc.not_equal(found[1:], found[:-1]).to_numpy(zero_copy_only=False) | (np.diff(number) != 0)
+    once = np.flatnonzero(new)
+    n, number, share = np.add.reduceat(n[order], once), number[once], share[once]
     first = np.flatnonzero(np.concatenate([[True], (np.diff(number) != 0) | (np.diff(share) != 0)]))
-    edges, order = pa.array(np.append(first, len(order)), pa.int32()), pa.array(order)
+    edges = pa.array(np.append(first, len(once)), pa.int32())
     return pa.record_batch({
         "lang": spoken.dictionary.take(pa.array(number[first])), "share": pa.array(share[first]),
-        "phrases": pc.binary_join(pa.ListArray.from_arrays(edges, counted.column("phrase").take(order)), pa.scalar("\n", pa.large_string())),
-        "times": pa.ListArray.from_arrays(edges, counted.column("n").take(order))})
+        "phrases": pc.binary_join(pa.ListArray.from_arrays(edges, found.take(pa.array(once))), pa.scalar("\n", pa.large_string())),
+        "times": pa.ListArray.from_arrays(edges, pa.array(n))})
 
 
 def phrase_counts(docs: DataFrame, max_words: int = 3) -> DataFrame:
@@ -131,8 +152,8 @@ def phrase_counts(docs: DataFrame, max_words: int = 3) -> DataFrame:
                     yield found
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "chunk"):
+        for batch in _gathered(batches):
+            for rows in slices(batch, "chunk", COUNTED_BYTES):
                 yield chunk_phrases(rows, max_words, shares)
 
     spark = docs.sparkSession
