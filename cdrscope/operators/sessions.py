@@ -17,7 +17,7 @@ every record of the key to one partition).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdrscope.functions import bucket_end_millis, strip_control
@@ -154,8 +154,16 @@ def session_count_history(records: DataFrame, bucket_seconds: int = 120,
               .groupBy("time_millis", *by)
               .agg(F.sum("delta").alias("delta"))
               .filter(F.col("delta") != 0))
+    return counts_over_time(deltas, bucketed.agg(F.max("time_millis")).scalar(), step, by)
+
+
+def counts_over_time(deltas: DataFrame, last: Column, step: int, by: tuple[str, ...] = ("bras", "dslam")) -> DataFrame:
+    """Counts at every bucket end from their changes (time_millis, ``by``, delta), one per bucket and place.
+
+    Each count is carried until the place's next change, or to the bucket end
+    ``last``; buckets are ``step`` milliseconds long.  Zero counts have no row.
+    """
     by_place = Window.partitionBy(*by).orderBy("time_millis")
-    last = bucketed.agg(F.max("time_millis")).scalar()
     counts = deltas.select(
         *by, "time_millis",
         F.sum("delta").over(by_place.rowsBetween(Window.unboundedPreceding, 0)).alias("sessions"),

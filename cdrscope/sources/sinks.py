@@ -6,7 +6,8 @@ Tables are Parquet folders on shared storage.
   ``time_millis``).  Writes are upserts by ``(time_millis, bras, dslam)``
   with dynamic partition overwrite: only the days a batch touches are
   rewritten, a retried or repeated write replaces its own rows instead of
-  adding copies, and report queries prune to the days they read.
+  adding copies, and report queries prune to the days they read.  Live jobs
+  append closed buckets to the same table.
 * Session counts and snapshots are replaced as a whole on every write.
 
 Before a table is rewritten from rows that were read from it, the rows are
@@ -93,6 +94,21 @@ def upsert_stats(spark: SparkSession, new_stats: DataFrame, path: str) -> None:
      .parquet(path))
 
 
+def append_history(rows: DataFrame, path: str, may_repeat: bool = False) -> None:
+    """Append ``rows`` (time_millis, bras, dslam and more) to the day-partitioned table at ``path``.
+
+    With ``may_repeat``, an earlier attempt may have stored some of the rows; those
+    whose key is in the table already are left out.  Only the days of ``rows`` are read for that.
+    """
+    rows = rows.withColumn(PARTITION_COLUMN, _day())
+    stored = read_table(rows.sparkSession, path) if may_repeat else None
+    if stored is not None:
+        days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+        known = stored.filter(F.col(PARTITION_COLUMN).isin(days)).select(*STATS_KEY)
+        rows = rows.join(known, STATS_KEY, "left_anti").select(*rows.columns)
+    rows.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
 def dedup_stats_history(spark: SparkSession, path: str) -> DataFrame:
     """Remove copies left by retried writes from the history at ``path``.
 
