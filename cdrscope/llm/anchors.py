@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cdrscope.llm.distinct import release
 from cdrscope.llm.text import owners, run_hashes, sequence_hashes, slices, word_hashes
 
 # Anchors per comparison group; larger groups are compared in blocks.
@@ -48,6 +49,7 @@ def with_text_ids(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     The columns ``carried`` come along in a struct named row, so no name can clash.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for rows in slices(batch, "text"):
                 counts, hashes = word_hashes(rows.column("text"))
@@ -69,6 +71,7 @@ def suspects(docs: DataFrame, length: int) -> DataFrame:
     same group; a group with many anchors should be compared in ``blocks`` parts.
     """
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for rows in slices(batch, "text"):
                 counts, hashes = word_hashes(rows.column("text"))

@@ -20,11 +20,19 @@ MAX_PIECES = 1_200_000
 _in_use: list[ValueTable] = []
 
 
+def release() -> None:
+    """Free the table that an earlier job left in this worker; for jobs that need memory and no table."""
+    for table in _in_use:
+        table.clear()
+    _in_use.clear()
+    pa.default_memory_pool().release_unused()
+
+
 class ValueTable:
     """Rows of numbers for pieces, from ``compute(new_pieces) -> array (n, width)``.
 
-    Pieces are told apart by 64-bit hashes, which take far less memory than the
-    strings.  ``repack`` may renew the rows that are left when others are forgotten.
+    Pieces are told apart by 64-bit hashes (digests, if they are long), which take
+    far less memory than the strings.  ``repack`` may renew the rows that are left when others are forgotten.
     """
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = MAX_PIECES,
@@ -46,9 +54,8 @@ class ValueTable:
     def rows(self, pieces: pa.Array) -> np.ndarray:
         """One row for each of ``pieces``, in their order."""
         if _in_use != [self]:
-            for table in _in_use:
-                table.clear()
-            _in_use[:] = [self]
+            release()
+            _in_use.append(self)
         if not len(pieces):
             return self._compute([])
         hashes, first, place = np.unique(string_hashes(pieces), return_index=True, return_inverse=True)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrscope.llm.distinct import release
 from cdrscope.llm.graph import components
 from cdrscope.llm.tables import read
 from cdrscope.llm.text import owners, sequence_hashes, slices, text_runs, word_hashes
@@ -109,6 +110,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, words: int = WO
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for rows in slices(batch, "text"):
                 counts, hashes = word_hashes(rows.column("text"))
@@ -141,6 +143,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, words: int = WO
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of one comparison are consecutive; only their n-gram sets are held."""
+        release()
         key, held = None, {}
         for batch in batches:
             for rows in slices(batch, "text"):

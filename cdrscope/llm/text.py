@@ -8,6 +8,7 @@ text counts as an empty one.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ ASCII_BLANKS = b"\t\n\x0b\x0c\r "
 # Work on this many bytes at a time: temporary arrays need up to 40 times that.
 SLICE_BYTES = 1 << 20
 
+# Strings beyond this length get a cryptographic digest: polynomials of long strings are easily made to collide.
+LONG_BYTES = 128
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -132,6 +136,10 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _digest(values: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(np.ascontiguousarray(values), digest_size=8).digest(), "little")
+
+
 def span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # Bytes are scrambled first, so the polynomial's low bits aren't plain sums of low bits.
     scrambled = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))[content]
@@ -139,8 +147,11 @@ def span_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     total = np.zeros(len(content) + 1, np.uint64)
     np.cumsum(scrambled, out=total[1:])
     del scrambled
-    return mix((total[ends] - total[starts]) * _powers(_INVERSE, len(content) + 1)[starts]
-               + (ends - starts).astype(np.uint64))
+    hashes = mix((total[ends] - total[starts]) * _powers(_INVERSE, len(content) + 1)[starts]
+                 + (ends - starts).astype(np.uint64))
+    for at in np.flatnonzero(ends - starts > LONG_BYTES).tolist():
+        hashes[at] = _digest(content[starts[at]:ends[at]])
+    return hashes
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
@@ -185,12 +196,9 @@ def owners(counts: np.ndarray) -> np.ndarray:
 
 
 def sequence_hashes(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each text's whole sequence of word hashes."""
+    """A cryptographic 64-bit digest of each text's whole sequence of word hashes."""
     ends = np.cumsum(counts)
-    total = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * _powers(_BASE, len(hashes)), out=total[1:])
-    sums = (total[ends] - total[ends - counts]) * _powers(_INVERSE, len(hashes) + 1)[ends - counts]
-    return mix(sums + mix(counts.astype(np.uint64)))
+    return np.array([_digest(hashes[start:end]) for start, end in zip((ends - counts).tolist(), ends.tolist())], np.uint64)
 
 
 def text_runs(counts: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

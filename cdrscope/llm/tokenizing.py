@@ -23,11 +23,11 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
 
 
 @functools.lru_cache(maxsize=4)
-def _token_table(model: bytes) -> TokenTable:
+def _token_table(model: bytes, special_as_text: bool) -> TokenTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(model.decode())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     # In small calls, as the library's results hold far more than the ids.
     return TokenTable(lambda pieces: [
         encoded.ids for at in range(0, len(pieces), 4096)
@@ -35,14 +35,14 @@ def _token_table(model: bytes) -> TokenTable:
 
 
 def encode_texts(model: bytes, texts: pa.Array, end_id: int,
-                 drops_blanks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+                 drops_blanks: bool = False, special_as_text: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and the n + 1 offsets of the texts.
 
     Texts are cut only where the tokenizer starts anew anyway: before runs of
     white space, or at white space if the vocabulary drops it (``drops_blanks``).
-    The strings of special tokens are ordinary text; a null text has only
-    ``end_id``.
+    A special token's string in a text gives that token, as the library has it, or
+    with ``special_as_text`` the ids of ordinary text; a null text has only ``end_id``.
     """
     counts, pieces = (words if drops_blanks else chunks)(texts)
-    ids, offsets = _token_table(model).encode(counts, pieces)
+    ids, offsets = _token_table(model, special_as_text).encode(counts, pieces)
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cdrscope.llm import languages, merges, packing, quality, text, token_files
+from cdrscope.llm import (languages, merges, near_duplicates, packing, passages, quality, suffixes, text, token_files,
+                          tokenizing)
 from cdrscope.llm.tokenizing import vocabulary
 
 # Made-up texts with nulls, blanks of all kinds, letters of several scripts and special tokens' strings.
@@ -16,6 +17,12 @@ ODD = [None, "", " ", "a  b", "\n\t x", "été la  fin ", "日本 語　 x", "<
        "same text", "same text", "😀 \x1c\x85 ▁ ok", "it's 12 o'clock " * 300]
 
 
+def colliding(one, other, size=2048):
+    """Two sequences whose polynomial hashes modulo a power of two are equal, whatever the base."""
+    ones = [bin(n).count("1") % 2 for n in range(size)]
+    return [(one, other)[n] for n in ones], [(other, one)[n] for n in ones]
+
+
 def table(spark, texts, ids=None):
     ids = range(len(texts)) if ids is None else ids
     return spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts)], "doc_id long, text string, n_words string")
@@ -33,7 +40,6 @@ def test_chunks_and_words_match_regular_expressions():
 def test_token_files_hold_every_document_in_order(spark, scratch_dir):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     token_files.write_token_files(table(spark, ODD), scratch_dir, vocabulary("byte_bpe_50k.json"), sequence_length=16)
     start = 0
     for row in sorted(token_files.read_token_files(spark, scratch_dir).collect(), key=lambda row: row["doc_id"]):
@@ -44,6 +50,23 @@ def test_token_files_hold_every_document_in_order(spark, scratch_dir):
     assert pa.ipc.open_file(os.path.join(scratch_dir, name)).schema.field("ids").type == pa.list_(pa.uint16(), 16)
 
 
+def test_crafted_texts_are_told_apart(spark):
+    words = ["".join(sequence) for sequence in colliding("a", "b")]
+    assert len(set(text.string_hashes(pa.array(words)).tolist())) == 2
+    answers = [" ".join(f"w{n} {word}" for n, word in enumerate(sequence)) for sequence in colliding("yes", "no")]
+    docs = table(spark, [*words, *answers])
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids, offsets = tokenizing.encode_texts(vocabulary("byte_bpe_50k.json"), pa.array(words), 0)
+    for at, word in enumerate(words):
+        assert ids[offsets[at]:offsets[at + 1]].tolist() == library.encode(word, add_special_tokens=False).ids + [0]
+    own = merges.MergeVocabulary(vocabulary("piece_bpe_32k.model"))
+    assert own.decode_all(*own.encode(pa.array(words))) == words
+    assert {row["n_removed"] for row in passages.remove_repeats(docs).collect()} == {0}
+    assert suffixes.repeated_passages(docs).collect() == []
+    assert {row["n_links"] for row in near_duplicates.similarity_classes(docs).collect()} == {0}
+
+
 def test_merges_equal_the_library():
     from sentencepiece import SentencePieceProcessor
     model = vocabulary("piece_bpe_32k.model")
