@@ -31,8 +31,10 @@ STOPS = b"\n\x0b\x0c\r!,.:;?"
 UNKNOWN = "und"
 # Phrases are counted in so many bytes of chunks at a time.
 COUNTED_BYTES = 3 << 20
-# Partitions of the phrase table for each one that Spark is set to, and shares of phrases in each.
+# Partitions of the phrase table for each one that Spark is set to, and shares of phrases in each, at least.
 PARTS = 4
+# With fewer shares than this, the rows that hold them would be longer than they need to be.
+LEAST_SHARES = 4096
 # Each language's best phrases are first chosen in so many parts.
 RANKING_PARTS = 64
 
@@ -160,7 +162,7 @@ def phrase_counts(docs: DataFrame, max_words: int = 3) -> DataFrame:
     prepare(spark)
     # Most phrases of a corpus are rare, so their table is much longer than that of the texts.
     parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = PARTS * parts
+    shares = max(LEAST_SHARES, PARTS * parts)
     dictionary = (docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
                   .mapInArrow(parse_texts, "lang string, chunk string, owned int, n long")
                   .groupBy("lang", "chunk", "owned").agg(F.sum("n").alias("n")))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cdrscope.session import ship_package
 from cdrscope.sources import lines as line_source
-from cdrscope.streaming.batches import read_batches, start_writer, write_batch
+from cdrscope.streaming.batches import has_batch, read_batches, start_writer, write_batch
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -31,8 +31,11 @@ class IngestStep:
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         validated = line_source.validate_lines(lines).persist()
         try:
-            write_batch(line_source.accepted_records(validated), os.path.join(self.out_dir, RECORDS), batch_id)
             write_batch(line_source.rejected_lines(validated), os.path.join(self.out_dir, QUARANTINE), batch_id)
+            records = os.path.join(self.out_dir, RECORDS)
+            # Other streams may have read the records of a repeated batch; under new file names they'd read them again.
+            if not has_batch(lines.sparkSession, records, batch_id):
+                write_batch(line_source.accepted_records(validated), records, batch_id)
         finally:
             validated.unpersist()
 

@@ -24,12 +24,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from cdrscope.functions import bucket_end_millis
 from cdrscope.session import ship_package, uses_rocksdb
 from cdrscope.streaming.batches import start_writer, state_buckets
 from cdrscope.operators import topology
@@ -40,7 +41,7 @@ from cdrscope.sources import sinks
 # see files added with ``addPyFile``).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DELTA_SCHEMA = "bras string, dslam string, delta int"
+DELTA_SCHEMA = "bras string, dslam string, delta int, seen long"
 STATE_SCHEMA = ("ts long, not_start boolean, nas_port long, bras string, dslam string, "
                 "is_open boolean")
 _MIN_LONG = -(2 ** 63)
@@ -78,8 +79,7 @@ def session_deltas(session_id: tuple, batches: Iterator[pd.DataFrame],
         rows.append((best[1], best[2], 1))
     key, bras, dslam, is_open = best
     state.update((key[0], key[1], None if key[2] == _MIN_LONG else key[2], bras, dslam, is_open))
-    if rows:
-        yield _delta_frame(rows)
+    yield _delta_frame([(*row, key[0]) for row in rows or [(bras, dslam, 0)]])
 
 
 class SessionBucketProcessor(StatefulProcessor):
@@ -96,14 +96,11 @@ class SessionBucketProcessor(StatefulProcessor):
         self.sessions = handle.getMapState("sessions", "session_id string", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [pdf for pdf in rows if not pdf.empty]
+        # Reduced one by one, so a bucket's records of a batch are never held together.
+        frames = [self._latest(pdf) for pdf in rows if not pdf.empty]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf["_port"] = pdf["nas_port"].fillna(_MIN_LONG).astype("int64")
-        pdf["_bras"] = pdf["bras"].fillna("")
-        best = (pdf.sort_values(["session_id", "ts", "not_start", "_port", "_bras"], kind="stable")
-                .drop_duplicates("session_id", keep="last"))
+        best = self._latest(pd.concat(frames, ignore_index=True))
         out = []
         for sid, ts, not_start, port, bras_key, bras, dslam, is_open in zip(
                 best["session_id"].tolist(), best["ts"].tolist(), best["not_start"].tolist(),
@@ -115,21 +112,27 @@ class SessionBucketProcessor(StatefulProcessor):
                 if new_key <= _order_key(old[0], old[1], old[2], old[3]):
                     continue
                 if old[5]:
-                    out.append((old[3], old[4], -1))
-            if is_open:
-                out.append((bras, dslam, 1))
+                    out.append((old[3], old[4], -1, new_key[0]))
+            out.append((bras, dslam, int(is_open), new_key[0]))
             self.sessions.updateValue((sid,), (new_key[0], new_key[1],
                                                None if port == _MIN_LONG else new_key[2],
                                                bras, dslam, bool(is_open)))
         if out:
             yield _delta_frame(out)
 
+    @staticmethod
+    def _latest(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Each session's deciding record."""
+        pdf = pdf.assign(_port=pdf["nas_port"].fillna(_MIN_LONG).astype("int64"), _bras=pdf["bras"].fillna(""))
+        return (pdf.sort_values(["session_id", "ts", "not_start", "_port", "_bras"], kind="stable")
+                .drop_duplicates("session_id", keep="last"))
+
     def close(self) -> None:
         pass
 
 
 def _delta_frame(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["bras", "dslam", "delta"])
+    out = pd.DataFrame(rows, columns=["bras", "dslam", "delta", "seen"])
     out["delta"] = out["delta"].astype("int32")
     return out
 
@@ -137,6 +140,9 @@ def _delta_frame(rows: list[tuple]) -> pd.DataFrame:
 def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame:
     """Per-element ``+1``/``-1`` deltas of open sessions, from a record stream.
 
+    ``seen`` is the time of the record that caused a change, in microseconds; a
+    record that changes nothing but is its session's latest gives a delta of 0.
+
     With the RocksDB state store, sessions are grouped into hash buckets
     (``buckets``, by default four per shuffle partition) handled by
     :class:`SessionBucketProcessor`, so Python runs once per bucket and
@@ -162,36 +168,44 @@ def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame
 
 def stream_session_counts(records: DataFrame, by: tuple[str, ...] = ("bras", "dslam"),
                           buckets: int | None = None) -> DataFrame:
-    """Running open-session counts per element (complete mode)."""
+    """Running open-session counts per element, with the time of its latest record ``seen`` (complete mode)."""
     return (session_changes(records, buckets).groupBy(*by)
-            .agg(F.sum("delta").cast("bigint").alias("sessions")))
+            .agg(F.sum("delta").cast("bigint").alias("sessions"), F.max("seen").alias("seen")))
 
 
 class PublishCounts:
-    """``foreachBatch`` step: replace the stored counts with the current non-zero ones."""
+    """``foreachBatch`` step: replace the stored counts with the current non-zero ones.
+
+    ``time_millis`` is the end of the bucket that holds the latest record, as in the batch job.
+    """
 
-    def __init__(self, out_path: str, echo: bool = False):
+    def __init__(self, out_path: str, bucket_seconds: int = 120, echo: bool = False):
         self.out_path = out_path
+        self.bucket_seconds = bucket_seconds
         self.echo = echo
 
     def __call__(self, counts: DataFrame, batch_id: int) -> None:
-        current = counts.filter(F.col("sessions") > 0)
+        # One row per element, so one partition can hold the window.
+        latest = F.timestamp_micros(F.max("seen").over(Window.partitionBy()))
+        places = [name for name in counts.columns if name not in ("sessions", "seen")]
+        current = counts.select(bucket_end_millis(latest, self.bucket_seconds).alias("time_millis"), *places,
+                                "sessions").filter(F.col("sessions") > 0)
         sinks.replace_table(current, self.out_path)
         if self.echo:
             print(f"open sessions after batch {batch_id}")
-            for row in current.orderBy(*[c for c in current.columns if c != "sessions"]).toLocalIterator():
+            for row in counts.sparkSession.read.parquet(self.out_path).select(*places, "sessions").orderBy(*places).toLocalIterator():
                 print(*row)
 
 
 def start_session_counts(records: DataFrame, out_path: str, checkpoint: str,
                          by: tuple[str, ...] = ("bras", "dslam"), echo: bool = False,
-                         available_now: bool = True,
-                 processing_seconds: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, processing_seconds: int | None = None,
+                         bucket_seconds: int = 120) -> StreamingQuery:
     """Keep ``out_path`` replaced with the live counts after every batch."""
     ship_package(records.sparkSession)
     buckets = state_buckets(records.sparkSession, checkpoint)
     writer = (stream_session_counts(records, by, buckets).writeStream.outputMode("complete")
-              .foreachBatch(PublishCounts(out_path, echo))
+              .foreachBatch(PublishCounts(out_path, bucket_seconds, echo))
               .option("checkpointLocation", checkpoint))
     return start_writer(writer, available_now, processing_seconds)
 
