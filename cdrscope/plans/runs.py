@@ -34,18 +34,21 @@ from cdrscope.sources import sinks
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Lines from a folder of record files, or from a Parquet lines table.
+    """Lines from record files (a folder or one file), or from a Parquet lines table.
 
-    A Parquet table must have ``file_name``, ``line_no`` and ``line``.
+    A Parquet table must have ``file_name``, ``line_no`` and ``line``.  Lines of
+    record files have a place for a number (see :func:`cdrscope.sources.lines.scan_parts`).
     """
     if source.endswith(".parquet"):
         return spark.read.parquet(source).select("file_name", "line_no", "line")
-    return line_source.cdr_scan(spark, source)
+    return line_source.scan_parts(spark, source)
 
 
 def run_ingest(spark: SparkSession, source: str, records_path: str, quarantine_path: str) -> DataFrame:
     """Parse every line once; accepted records and rejected lines go to two tables.
 
+    Large files are read by several tasks, and every line has its number in its file.
+
     The validated lines stay on the executors' disks until both tables are
     written, so the text is parsed a single time and nothing is left behind;
     what a lost executor held is parsed again.  Both tables are replaced, so
@@ -53,10 +56,11 @@ def run_ingest(spark: SparkSession, source: str, records_path: str, quarantine_p
     table as written.
     """
     use_utc(spark)
-    validated = line_source.validate_lines(read_lines(spark, source)).persist(StorageLevel.DISK_ONLY)
+    kept = line_source.validate_lines(read_lines(spark, source)).persist(StorageLevel.DISK_ONLY)
+    validated = kept if source.endswith(".parquet") else line_source.number_lines(kept)
     sinks.replace_table(line_source.accepted_records(validated), records_path)
     sinks.replace_table(line_source.rejected_lines(validated), quarantine_path)
-    validated.unpersist()
+    kept.unpersist()
     return spark.read.parquet(records_path)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cdrscope.functions import parse_long, parse_time, strip_control
@@ -44,9 +44,9 @@ def cdr_scan(spark: SparkSession, folder: str, stream: bool = False,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of every record file under ``folder``: ``file_name, line_no, line``.
 
-    Each file is read whole (``wholetext``) so that line numbers are exact;
-    record files are small, periodic drops, and files stay the unit of
-    parallelism.  A final newline does not make an extra empty line.
+    Each file is read whole (``wholetext``) so that line numbers are exact
+    without a second look; record files are small, periodic drops.  Large ones
+    are for :func:`scan_parts`.  A final newline does not make an extra empty line.
     With ``stream=True`` the folder is read as a file stream, each new file
     once, oldest first.
     """
@@ -65,6 +65,33 @@ def cdr_scan(spark: SparkSession, folder: str, stream: bool = False,
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
 
 
+def scan_parts(spark: SparkSession, source: str) -> DataFrame:
+    """Lines of the record files in ``source``, a file or a folder, which several tasks may read in parts.
+
+    Only a line feed ends a line.  ``line_no`` is no number yet but the line's
+    ``(part, row)``: where its part of the file starts, and its order in there.
+    :func:`number_lines` turns that into the number once lines have been kept.
+    """
+    files = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(source)
+    place = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("row"))
+    return files.select(F.col("_metadata.file_path").alias("file_name"), place.alias("line_no"), F.col("value").alias("line"))
+
+
+def number_lines(kept: DataFrame) -> DataFrame:
+    """Replace the places of :func:`scan_parts` by line numbers, counted from 1 in each file.
+
+    A line's number is its order in its part plus the lines of all parts before.
+    ``kept`` holds all lines of the files and must be persisted or stored: read
+    anew, a file could be cut into other parts.
+    """
+    part = F.col("line_no.part").alias("part")
+    parts = kept.groupBy("file_name", part).agg(F.count("*").alias("n"), F.min("line_no.row").alias("first"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("file_name", "part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")).alias("start"))
+    numbered = kept.withColumn("part", F.col("line_no.part")).join(starts, ["file_name", "part"])
+    return numbered.withColumn("line_no", F.col("line_no.row") + F.col("start")).select(*kept.columns)
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Lines with their stripped fields and ``reject_reason`` (null when accepted).
 
