@@ -3,9 +3,9 @@
 import datetime
 import os
 
-from cdrscope.operators import reports
+from cdrscope.operators import anomalies, reports
 from cdrscope.sources import sinks
-from cdrscope.streaming import alarms, batches, counters, history, sessions, sources
+from cdrscope.streaming import alarms, batches, counters, history, scores, sessions, sources
 
 PORT = 5 << 12
 DAY = datetime.datetime(2026, 5, 4)
@@ -90,3 +90,21 @@ def test_alarms_are_raised_in_silence_and_closed_on_return(spark, scratch_dir):
         for _ in range(2):  # a repeated batch, by a step that was started anew
             alarms.AlarmStep(scratch_dir)(closed(rows), batch_id)
             assert now() == alarms_on
+
+
+def test_the_event_log_needs_no_more_storage_with_time(spark, scratch_dir):
+    params = anomalies.AnomalyParams(retention_millis=20 * 60_000)
+    sizes = []
+    for batch_id in range(6):
+        # One event every ten minutes; the log shows the last three of them.
+        sums = spark.createDataFrame([("b", "b/1", (10 * batch_id + 10) * 60_000, 3, 120, 7200, 80)],
+                                     "bras string, dslam string, target long, n long, s1 long, s2 long, c long")
+        found = anomalies.scores_from_window_sums(sums, params.bucket_seconds)
+        for _ in range(2):
+            scores.AnomalyStep(scratch_dir, params)(found, batch_id)
+        turn = spark.read.parquet(os.path.join(scratch_dir, "recent_events", f"turn-{batch_id % 2}"))
+        sizes.append(turn.count())
+    assert sizes == [2, 3, 4, 5, 5, 5]
+    published = spark.read.json(os.path.join(scratch_dir, scores.LOG_SNAPSHOT)).collect()
+    assert [len(row["events"]) for row in published] == [len(row["events"]) for row in scores.read_event_log(spark, scratch_dir, params).collect()] == [3]
+    assert scores.read_scores(spark, scratch_dir).count() == 6
