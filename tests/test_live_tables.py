@@ -5,7 +5,7 @@ import os
 
 from cdrscope.operators import anomalies, reports
 from cdrscope.sources import sinks
-from cdrscope.streaming import alarms, batches, counters, history, scores, sessions, sources
+from cdrscope.streaming import alarms, batches, counters, history, punctual, scores, sessions, sources
 
 PORT = 5 << 12
 DAY = datetime.datetime(2026, 5, 4)
@@ -108,3 +108,29 @@ def test_the_event_log_needs_no_more_storage_with_time(spark, scratch_dir):
     published = spark.read.json(os.path.join(scratch_dir, scores.LOG_SNAPSHOT)).collect()
     assert [len(row["events"]) for row in published] == [len(row["events"]) for row in scores.read_event_log(spark, scratch_dir, params).collect()] == [3]
     assert scores.read_scores(spark, scratch_dir).count() == 6
+
+
+def test_late_records_correct_the_next_bucket_too(spark, scratch_dir):
+    def arrive(rows):
+        """Records of (minute, minute of arrival, how many)."""
+        spark.createDataFrame(
+            [(DAY + datetime.timedelta(minutes=minute), DAY + datetime.timedelta(minutes=arrived), f"s{n}", "A", PORT, bras)
+             for minute, arrived, count, bras in rows for n in range(count)],
+            "last_update timestamp, arrived_at timestamp, session_id string, state string, nas_port long, bras string",
+        ).coalesce(1).write.mode("append").parquet(landing)
+        for query in punctual.start_punctual_stats(sources.record_stream(spark, landing), scratch_dir, os.path.join(scratch_dir, "c")):
+            query.awaitTermination()
+
+    def now():
+        rows = punctual.read_corrected(spark, scratch_dir).orderBy("time_millis").collect()
+        return [(row["cdr_rate"] * 120, row["rate_change"], row["late_records"]) for row in rows]
+
+    landing = os.path.join(scratch_dir, "in")
+    arrive([(0, 0, 12, "b"), (2, 2, 24, "b"), (200, 200, 1, None)])
+    assert now() == [(12, 0, 0), (24, 1, 0)]
+    punctual.correct_history(spark, scratch_dir)
+    arrive([(0, 62, 36, "b"), (0, 61, 5, "other")])
+    assert now() == [(12, 0, 36), (24, 1, 0)]
+    for _ in range(2):
+        punctual.correct_history(spark, scratch_dir)
+        assert now() == [(48, 0, 36), (24, -0.5, 0)]
