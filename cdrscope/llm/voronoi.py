@@ -11,6 +11,7 @@ on its own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,17 +54,21 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = P
     ``vectors`` has vec_id and embedding with whole-number components; the result
     has query_id, rank (from 1), vec_id and score (long); ties go to the smaller
     vec_id.  Vectors that are null, empty or hold null or non-finite components
-    take no part, nor do vectors of another length than most.  Rows that share an
+    take no part; only vectors of equal length are compared.  Rows that share an
     id are all kept, and none of them is another's result; copies of a query row ask
     once.  With fewer than ``k``
     candidates all are returned; an empty table gives no rows.
     """
-    rows = usable(vectors).withColumn("size", F.size("embedding"))
-    common = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    result = "query_id long, rank int, vec_id long, score long"
-    if common is None:
-        return vectors.sparkSession.createDataFrame([], result)
-    rows = rows.where(F.col("size") == common["size"]).drop("size")
+    rows = usable(vectors)
+    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect()
+    found = [_top_of_length(rows.where(F.size("embedding") == length), count, is_query, k, pivots, group_queries)
+             for length, count in lengths]
+    return reduce(DataFrame.union, found, vectors.sparkSession.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score long"))
+
+
+def _top_of_length(rows: DataFrame, count: int, is_query: Column, k: int, pivots: int, group_queries: int) -> DataFrame:
+    """:func:`top_scores` for ``count`` rows with vectors of the same length."""
     # Any pivots give exact results; a fixed number of rows, the first by hash, serves well.
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("embedding").toArrow()
     centres = np.unique(matrix(chosen.column("embedding")), axis=0)
@@ -99,12 +104,12 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = P
     counts = {row["cell"]: row["count"] for row in placed.where("asks").groupBy("cell").count().collect()}
     first, parts_of, filled, group = [], [], 0, 0
     for number in range(len(centres)):
-        count = counts.get(number, 0)
-        if filled and filled + count > group_queries:
+        asking = counts.get(number, 0)
+        if filled and filled + asking > group_queries:
             group, filled = group + 1, 0
         first.append(group)
-        parts_of.append(max(1, -(-count // group_queries)))
-        filled += count
+        parts_of.append(max(1, -(-asking // group_queries)))
+        filled += asking
         group += parts_of[-1] - 1
     at = F.col("cell").cast("int") + 1
     own_group = (F.element_at(F.array(*map(F.lit, first)), at) + F.pmod(
@@ -149,7 +154,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = P
                   .mapInArrow(replicate, "vec_id long, embedding array<double>, group long")
                   .withColumn("asks", F.lit(False)))
     # A group's candidates are cut into blocks, and its queries meet each of them.
-    blocks = max(1, -(-common["count"] // BLOCK_VECTORS))
+    blocks = max(1, -(-count // BLOCK_VECTORS))
     candidates = candidates.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)))
     asked = queries.select("vec_id", "embedding", "group", "asks").withColumn(
         "block", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")))

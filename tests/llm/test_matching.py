@@ -112,6 +112,16 @@ def test_inner_product_search_with_repeated_query_rows(spark):
     assert sorted(map(tuple, found.collect())) == [(0, i, i, -9 * i) for i in range(1, 6)]
 
 
+def test_inner_product_search_keeps_vectors_of_every_length(spark):
+    rows = [(n, [float(n % 7), 1.0]) for n in range(30)] + [(n, [1.0, float(n % 5), 2.0]) for n in range(30, 50)]
+    found = voronoi.top_scores(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=3, pivots=4)
+    expected = []
+    for i, query in rows[::10]:
+        scores = sorted((-int(np.dot(query, v)), j) for j, v in rows if j != i and len(v) == len(query))[:3]
+        expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_vantage_trees_are_exact_at_factor_one(vectors):
     found = vantage.nearest(vectors[0], F.col("vec_id") % 10 == 0, k=4, relaxation=1.0, shard_vectors=300)
     usable, expected = [(i, np.array(v)) for i, v in vectors[1] if any(v)], []
