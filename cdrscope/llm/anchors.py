@@ -83,7 +83,9 @@ def suspects(docs: DataFrame, length: int) -> DataFrame:
 
     found = docs.mapInArrow(find, "run long, text_id long, at int")
     # The group of a run is the smallest text with it, so a copied text has one group for most runs.
-    groups = found.groupBy("run").agg(F.count("*").alias("n"), F.min("text_id").alias("group")).where("n > 1")
+    # Stored, the groups are worked out once, and Spark can split the join below at a run that very many texts hold.
+    groups = (found.groupBy("run").agg(F.count("*").alias("n"), F.min("text_id").alias("group")).where("n > 1")
+              .checkpoint())
     places = found.join(groups.drop("n"), "run")
     blocks = (groups.groupBy("group").agg(F.sum("n").alias("n"))
               .select("group", F.ceil(F.col("n") / BLOCK_ANCHORS).cast("int").alias("blocks")).where("blocks > 1"))

@@ -24,6 +24,8 @@ MIN_WORDS = 50
 # How many suffixes before it each one is compared with.  This decides most passages
 # at once, in particular those with many copies; any number gives the same result.
 NEIGHBOURS = 8
+# Places that the hash of a run takes among the words of a suffix.
+RUN_WORDS = 2
 
 
 def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -45,16 +47,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     The suffixes are range partitioned by their own words and place, so a passage
     that a third of all documents hold is spread over many tasks.
     """
-    right, left = min_words, min_words - run_length(min_words)
+    run = run_length(min_words)
+    # A repeated passage holds the whole run at its anchor, so the run's hash stands for its words.
+    left, right = min_words - run, RUN_WORDS + min_words - run
     named = with_text_ids(docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words to the right of each anchor, then those to its left, as sortable bytes."""
+        """The run at each anchor, the words to its right, then those to the left, as sortable bytes."""
         for batch in batches:
             for rows in slices(batch, "text"):
                 counts, hashes = word_hashes(rows.column("text"))
                 # Half a hash per word keeps rows short; whole passages of them are as good as unique.
                 short = np.maximum((hashes >> np.uint64(32)).astype(np.uint32), 1)
+                runs = np.maximum(run_hashes(hashes, run)[:, None].view(np.uint32), 1)
                 ends = np.cumsum(counts)
                 places = rows.column("places")
                 size = np.diff(places.offsets.to_numpy())
@@ -64,13 +69,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 for low in range(0, len(at), 4096):
                     part = slice(low, low + 4096)
                     word = (first[part] + at[part])[:, None]
-                    index = np.concatenate([word + np.arange(right), word - 1 - np.arange(left)], axis=1)
+                    index = np.concatenate([word + np.arange(run, min_words), word - 1 - np.arange(left)], axis=1)
                     inside = (index < end[part, None]) & (index >= first[part, None])
-                    suffix = np.where(inside, short[np.where(inside, index, 0)], 0).astype(">u4")
+                    suffix = np.concatenate([runs[word[:, 0]], np.where(inside, short[np.where(inside, index, 0)], 0)],
+                                            axis=1).astype(">u4")
                     yield pa.record_batch({
                         "text_id": rows.column("text_id").take(pa.array(np.repeat(np.arange(len(size)), size)[part])),
                         "at": at[part], "suffix": pa.array([row.tobytes() for row in suffix], pa.binary())})
 
+    def follows(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many words two suffixes share from the anchor on; 0 if their runs differ."""
+        shared = _shared(one[:, :right], other[:, :right])
+        return np.where(shared < RUN_WORDS, 0, shared - RUN_WORDS + run)
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare each suffix with those just before it; passages that may also occur further off get a hash."""
         for batch in batches:
@@ -81,7 +92,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             lead = np.arange(left + 1)
             known = np.zeros((len(words), left + 1), bool)
             for gap in range(1, min(NEIGHBOURS + 1, len(words))):
-                after = _shared(words[gap:, :right], words[:-gap, :right])
+                after = follows(words[gap:], words[:-gap])
                 before = _shared(words[gap:, right:], words[:-gap, right:])
                 known[gap:] |= (lead >= min_words - after[:, None]) & (lead <= before[:, None])
                 found = np.flatnonzero(after + before >= min_words)
@@ -90,7 +101,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             # Suffixes between two occurrences share the words to the right, so the first one
             # that wasn't compared, or the batch's last, tells if there can be others.
             number = np.arange(len(words))
-            after = np.maximum(*(_shared(words[:, :right], words[np.clip(number + step, 0, len(words) - 1), :right])
+            after = np.maximum(*(follows(words, words[np.clip(number + step, 0, len(words) - 1)])
                                  for step in (-NEIGHBOURS - 1, NEIGHBOURS + 1)))
             before = _shared(words[:, right:], words[:, right:])
             # One of several compared occurrences stands for all.
@@ -98,7 +109,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             some, place = np.unique(row, return_inverse=True)
             if len(some):
                 text = np.concatenate([words[some, right:][:, ::-1], words[some, :right]], axis=1)
-                hashes = run_hashes(mix(text.ravel()), min_words)[place * text.shape[1] + left - lead]
+                hashes = run_hashes(mix(text.ravel()), RUN_WORDS + min_words - run)[place * text.shape[1] + left - lead]
                 yield places(batch, row, -lead, min_words - lead, pa.array(hashes.view(np.int64)))
 
     def places(batch: pa.RecordBatch, rows: np.ndarray, start: np.ndarray, end: np.ndarray,
