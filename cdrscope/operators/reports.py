@@ -116,6 +116,25 @@ def rate_events_report(stats: DataFrame, strong_rise: bool = False, as_of_millis
             .select("age_seconds", "dslam_id", "dslam", "level"))
 
 
+def ratio_events(stats: DataFrame, short_ratio: float = 0.3, start_ratio: float = 0.2,
+                 as_of_millis: int | None = None) -> DataFrame:
+    """Stored buckets with many short stops or few starts, with age and DSLAM id.
+
+    ``measure`` is ``short_stop`` or ``start``; a bucket can give both.  Repeated
+    rows count once.
+    """
+    found = F.array_compact(F.array(
+        F.when(F.col("short_stop_ratio") >= short_ratio,
+               F.struct(F.lit("short_stop").alias("measure"), F.col("short_stop_ratio").alias("ratio"))),
+        F.when(F.col("start_ratio") <= start_ratio,
+               F.struct(F.lit("start").alias("measure"), F.col("start_ratio").alias("ratio")))))
+    events = (stats.dropDuplicates(["time_millis", *ELEMENT])
+              .select(age_seconds(table_as_of(stats, as_of_millis)).alias("age_seconds"), "dslam",
+                      F.explode(found).alias("event")))
+    return events.join(dslam_index(stats), "dslam").select(
+        "event.measure", "age_seconds", "dslam_id", "dslam", "event.ratio")
+
+
 def event_series(stats: DataFrame, strong_rise: bool = False, as_of_millis: int | None = None) -> DataFrame:
     """One row per event, its DSLAM id in the column of its level, nulls elsewhere.
 
@@ -246,6 +265,17 @@ def rate_events_document(stats: DataFrame, strong_rise: bool = False,
                                                '],"maxTime":', newest, "}"])
 
 
+def ratio_events_document(stats: DataFrame, measure: str, short_ratio: float = 0.3, start_ratio: float = 0.2,
+                          as_of_millis: int | None = None) -> DataFrame:
+    """The ratio events of one ``measure`` as ordered JSON parts: ``dslamMap``, and ``events`` of [age_seconds, dslam_id, ratio]."""
+    dslam_map = _entries(dslam_index(stats), F.concat(_json_scalar(F.col("dslam_id").cast("string")), F.lit(":"),
+                                                      _json_scalar(F.col("dslam"))), k1=F.col("dslam_id"))
+    chosen = ratio_events(stats, short_ratio, start_ratio, as_of_millis).where(F.col("measure") == measure)
+    events = _entries(chosen, _json_items(F.col("age_seconds"), F.col("dslam_id"), F.col("ratio")),
+                      k1=F.col("age_seconds"), k3=F.col("dslam_id"))
+    return document_parts(stats.sparkSession, ['{"dslamMap":{', dslam_map, '},"events":[', events, "]}"])
+
+
 def rate_history_document(stats: DataFrame, dslam: str, as_of_millis: int | None = None) -> DataFrame:
     """One DSLAM's rate history as ordered JSON parts: ``cdrRates`` and ``dslam``."""
     rows = rate_history_points(stats, dslam, as_of_millis)

@@ -75,8 +75,8 @@ def sessions_per_element(open_sessions: DataFrame, by: tuple[str, ...] = ("bras"
 
 
 def session_monitor(records: DataFrame, bucket_seconds: int = 120,
-                    by_arrival: bool = False) -> DataFrame:
-    """Open sessions per element at the end of the data.
+                    by_arrival: bool = False, stale: DataFrame | None = None) -> DataFrame:
+    """Open sessions per element at the end of the data, without those in ``stale`` (session_id).
 
     ``time_millis`` is the end of the bucket holding the latest
     ``last_update`` of the input.  No record is later than its session's
@@ -85,6 +85,10 @@ def session_monitor(records: DataFrame, bucket_seconds: int = 120,
     elements in a window whose single partition holds one row per element.
     """
     decided = deciding_records(records, by_arrival)
+    if stale is not None:
+        marked = stale.select("session_id", F.lit(True).alias("is_stale"))
+        decided = (decided.join(marked, "session_id", "left")
+                   .withColumn("is_open", F.col("is_open") & F.col("is_stale").isNull()))
     per_element = decided.groupBy(*ELEMENT).agg(
         F.count_if("is_open").alias("sessions"),
         F.max("last_update").alias("latest"))

@@ -13,12 +13,16 @@ baseline, events above 1.3 sigma and a one-day event retention.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrscope.operators import (anomalies, arrivals, pairing, rates, reboots, reports, sessions, topology,
-                                traffic)
-from cdrscope.session import use_utc
+from cdrscope.operators import (anomalies, arrivals, pairing, rates, reboots, reports, rollup, sessions, successors,
+                                topology, traffic)
+from cdrscope.plans import runs
+from cdrscope.session import checkpoint_root, use_utc
 from cdrscope.sources import lines as line_source
 from cdrscope.sources import sinks, tables
 
@@ -215,6 +219,16 @@ def session_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_ledger(_records(spark, data_dir))
 
 
+def stale_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open sessions that their subscriber has replaced with another."""
+    return successors.stale_sessions(_records(spark, data_dir))
+
+
+def reconnect_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost carriers per element, and how long subscribers took to reconnect."""
+    return successors.reconnect_times(_records(spark, data_dir))
+
+
 # --- anomalies --------------------------------------------------------------
 
 def rolling_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +251,12 @@ def anomaly_monitor_debounced(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_monitor(_records(spark, data_dir), DEFAULT_ANOMALY, debounce=True)
 
 
+def anomaly_job_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly job's score and session-count snapshots, written and read back."""
+    out = os.path.join(checkpoint_root(spark), f"anomaly-snapshots-{uuid.uuid4().hex}")
+    return runs.read_anomaly_snapshots(spark, runs.run_anomaly_monitor(spark, _records(spark, data_dir), out))
+
+
 def _stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = anomalies.distinct_scores(tables.read(spark, data_dir, tables.ELEMENT_SCORES))
     return anomalies.sigma_events(stored, DEFAULT_ANOMALY.sigma_threshold)
@@ -331,6 +351,16 @@ def rate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rate_events_report(_history(spark, data_dir))
 
 
+def ratio_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored buckets with many short stops or few starts, with age and DSLAM id."""
+    return reports.ratio_events(_history(spark, data_dir), DEFAULT_THRESHOLDS.short_ratio, DEFAULT_THRESHOLDS.start_ratio)
+
+
+def stats_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored statistics per element and hour."""
+    return rollup.hourly_stats(_history(spark, data_dir))
+
+
 def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate events as chart series, one column per level."""
     return reports.event_series(_history(spark, data_dir))

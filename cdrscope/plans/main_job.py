@@ -34,6 +34,8 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--rise-threshold", type=float)
     parser.add_argument("--short-ratio-threshold", type=float)
     parser.add_argument("--start-ratio-threshold", type=float)
+    parser.add_argument("--drop-stale", action="store_true",
+                        help="don't count open sessions that their subscriber has replaced")
     parser.add_argument("--master", help="Spark master, when not launched by spark-submit")
     return parser.parse_args(argv)
 
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
         raise SystemExit("give all four alert thresholds or none")
     thresholds = Thresholds(*limits) if all(v is not None for v in limits) else None
     spark = build_session(args.master, app_name="cdrscope-main-job")
-    paths = run_main_job(spark, args.input, args.out, params, thresholds)
+    paths = run_main_job(spark, args.input, args.out, params, thresholds, args.drop_stale)
     print(json.dumps(paths))
     return paths
 

@@ -67,6 +67,11 @@ SQL_FOR_JOB = {
     "late_record_forecast": "late_records",
     "server_load_history": "server_session_history",
     "session_ledger": "session_summaries",
+    "stale_sessions": "replaced_sessions",
+    "reconnect_times": "carrier_reconnects",
+    "stats_history_rollup": "hourly_statistics",
+    "ratio_events_report": "ratio_events",
+    "anomaly_job_snapshots": "anomaly_snapshots",
 }
 
 # Live jobs whose final result, once every record has arrived and every

@@ -12,7 +12,8 @@ the sinks of :mod:`cdrscope.sources.sinks`:
 * ``run_anomaly_monitor`` – the same snapshots from typed records;
 * ``run_stats_upsert`` / ``run_stats_dedup`` – history maintenance;
 * ``run_time_slices``     – an archive of lines cut into slice folders;
-* ``run_reports``         – the three JSON report documents.
+* ``run_reports``         – the JSON report documents;
+* ``run_stats_rollup``    – the history condensed to hours.
 
 Parsed records are written once and read back by the later steps, so the
 text is parsed a single time and each step starts from a columnar table.
@@ -26,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrscope.operators import anomalies, rates, reports, sessions, topology
+from cdrscope.operators import anomalies, rates, reports, rollup, sessions, successors, topology
 from cdrscope.session import use_utc
 from cdrscope.sources import lines as line_source
 from cdrscope.sources import sinks
@@ -74,9 +75,13 @@ def run_stats(spark: SparkSession, records: DataFrame, history_path: str,
 
 
 def run_session_monitor(spark: SparkSession, records: DataFrame, sessions_path: str,
-                        bucket_seconds: int = 120) -> DataFrame:
-    """Replace the stored session counts with the current ones."""
-    counts = sessions.session_monitor(records, bucket_seconds)
+                        bucket_seconds: int = 120, drop_stale: bool = False) -> DataFrame:
+    """Replace the stored session counts with the current ones.
+
+    With ``drop_stale``, open sessions that their subscriber has replaced don't count.
+    """
+    stale = successors.stale_sessions(records) if drop_stale else None
+    counts = sessions.session_monitor(records, bucket_seconds, stale=stale)
     sinks.replace_session_counts(counts, sessions_path)
     return counts
 
@@ -88,7 +93,7 @@ def run_session_ledger(records: DataFrame, ledger_path: str) -> None:
 
 def run_main_job(spark: SparkSession, source: str, out_dir: str,
                  params: rates.StatsParams = rates.StatsParams(),
-                 thresholds: rates.Thresholds | None = None) -> dict[str, str]:
+                 thresholds: rates.Thresholds | None = None, drop_stale: bool = False) -> dict[str, str]:
     """The main job: ingest record files, then statistics and session counts.
 
     Writes under ``out_dir``: ``records`` and ``quarantine`` (replaced),
@@ -98,7 +103,7 @@ def run_main_job(spark: SparkSession, source: str, out_dir: str,
     paths = _paths(out_dir, "records", "quarantine", "stats_history", "session_counts")
     records = run_ingest(spark, source, paths["records"], paths["quarantine"])
     run_stats(spark, records, paths["stats_history"], params, thresholds)
-    run_session_monitor(spark, records, paths["session_counts"], params.bucket_seconds)
+    run_session_monitor(spark, records, paths["session_counts"], params.bucket_seconds, drop_stale)
     return paths
 
 
@@ -135,6 +140,17 @@ def run_anomaly_monitor(spark: SparkSession, records: DataFrame, out_dir: str,
     return paths
 
 
+def read_anomaly_snapshots(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The stored scores and session counts in one table, told apart by the column snapshot."""
+    scores = sinks.read_snapshot(spark, paths["scores"], "bras string, dslam string, time_millis long, "
+                                 "cdr_rate double, mean double, stdev double, sigma double")
+    counts = sinks.read_snapshot(spark, paths["session_counts"],
+                                 "time_millis long, bras string, dslam string, sessions long")
+    both = scores.withColumn("snapshot", F.lit("scores")).unionByName(
+        counts.withColumn("snapshot", F.lit("sessions")), allowMissingColumns=True)
+    return both.select("snapshot", "time_millis", "bras", "dslam", "cdr_rate", "mean", "stdev", "sigma", "sessions")
+
+
 def anomaly_log(counters: DataFrame, scores: DataFrame, params: anomalies.AnomalyParams,
                 debounce: bool) -> DataFrame:
     events = anomalies.sigma_events(scores, params.sigma_threshold)
@@ -154,6 +170,11 @@ def run_stats_dedup(spark: SparkSession, history_path: str) -> DataFrame:
     return sinks.dedup_stats_history(spark, history_path)
 
 
+def run_stats_rollup(spark: SparkSession, history_path: str, rollup_path: str) -> None:
+    """Write the history at ``history_path`` as hourly rows; a rerun replaces them."""
+    sinks.replace_table(rollup.hourly_stats(sinks.read_stats_history(spark, history_path)), rollup_path)
+
+
 def run_time_slices(spark: SparkSession, source: str, out_path: str, slice_seconds: int = 600) -> None:
     """Cut an archive of lines into ``slice=<n>`` folders for replay."""
     use_utc(spark)
@@ -162,8 +183,10 @@ def run_time_slices(spark: SparkSession, source: str, out_path: str, slice_secon
 
 def run_reports(spark: SparkSession, counts: DataFrame, stats: DataFrame, out_dir: str,
                 dslam: str) -> dict[str, str]:
-    """Write the sessions, rate-events and rate-history JSON documents."""
-    paths = _paths(out_dir, "sessions", "rate_events", "rate_history")
+    """Write the sessions, rate-events, rate-history and ratio-events JSON documents."""
+    paths = _paths(out_dir, "sessions", "rate_events", "rate_history", "short_stop_events", "start_events")
+    for measure in ("short_stop", "start"):
+        sinks.write_report_json(reports.ratio_events_document(stats, measure), paths[f"{measure}_events"])
     sinks.write_report_json(reports.sessions_document(counts), paths["sessions"])
     sinks.write_report_json(reports.rate_events_document(stats), paths["rate_events"])
     sinks.write_report_json(reports.rate_history_document(stats, dslam), paths["rate_history"])

@@ -27,6 +27,7 @@ STATS_KEY = ["time_millis", "bras", "dslam"]
 STATS_COLUMNS = ["time_millis", "bras", "dslam", "cdr_rate", "rate_change",
                  "start_ratio", "short_stop_ratio"]
 PARTITION_COLUMN = "day"
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _day(time_millis: str = "time_millis"):
@@ -154,14 +155,19 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     """Save a snapshot as text at the same path each time, replacing the last.
 
     Flat tables are written as CSV with a header; tables with nested
-    columns (the event log) as JSON lines.
+    columns (the event log) as JSON lines.  Names keep their blanks and quotes.
     """
     nested = any(f.dataType.typeName() in ("array", "struct", "map") for f in df.schema.fields)
     writer = df.write.mode("overwrite")
     if nested:
         writer.json(path)
     else:
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back a flat snapshot written by :func:`write_snapshot`."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def write_time_slices(sliced: DataFrame, path: str) -> None:
