@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cdrscope.llm.distinct import release
-from cdrscope.llm.text import owners, run_hashes, sequence_hashes, slices, word_hashes
+from cdrscope.llm.text import compress, decompress, owners, run_hashes, sequence_hashes, slices, word_hashes
 
 # Anchors per comparison group; larger groups are compared in blocks.
 BLOCK_ANCHORS = 4096
@@ -28,8 +28,12 @@ def run_length(length: int) -> int:
     return max(1, length // 3)
 
 
-def anchors(counts: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each anchor of passages of ``length`` words within a text, and its run's hash."""
+def anchors(counts: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of passages of ``length`` words within a text.
+
+    Returns the first word of each, its run's hash, and the fewest and most words
+    that come before it in the passages it is the anchor of.
+    """
     run = run_length(length)
     runs, window = run_hashes(hashes, run), length - run + 1
     least, span = np.arange(len(runs)), 1
@@ -39,8 +43,11 @@ def anchors(counts: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.nda
         least = np.where(runs[left] <= runs[right], left, right)
         span += step
     left = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes))
-    at = np.unique(least[:max(0, len(hashes) - length + 1)][left[:max(0, len(hashes) - length + 1)] >= length])
-    return at, runs[at]
+    passages = np.flatnonzero(left[:max(0, len(hashes) - length + 1)] >= length)
+    # The passages of an anchor start at consecutive words.
+    at, first, times = np.unique(least[passages], return_index=True, return_counts=True)
+    most = at - passages[first]
+    return at, runs[at], most - times + 1, most
 
 
 def with_text_ids(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -75,12 +82,24 @@ def suspects(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for rows in slices(batch, "text"):
                 counts, hashes = word_hashes(rows.column("text"))
-                at, runs = anchors(counts, hashes, length)
+                at, runs, _, _ = anchors(counts, hashes, length)
                 owner = owners(counts)[at]
                 yield pa.record_batch({
                     "run": pa.array(runs.view(np.int64)), "text_id": rows.column("text_id").take(pa.array(owner)),
                     "at": pa.array((at - (np.cumsum(counts) - counts)[owner]).astype(np.int32))})
 
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                packed, size = compress(rows.column("text"))
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "text_id": rows.column("text_id"),
+                                       "text": packed, "size": size})
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in decompress(batch):
+                yield rows.select(["text_id", "text", "places"])
+
     found = docs.mapInArrow(find, "run long, text_id long, at int")
     # The group of a run is the smallest text with it, so a copied text has one group for most runs.
     # Stored, the groups are worked out once, and Spark can split the join below at a run that very many texts hold.
@@ -93,5 +112,8 @@ def suspects(docs: DataFrame, length: int) -> DataFrame:
                .agg(F.collect_set(F.struct("at", "group", F.coalesce("blocks", F.lit(1)).alias("blocks"))).alias("places")))
     first = docs.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("first"))
     chosen = by_text.join(first, "text_id")
-    return (docs.join(chosen, "text_id").where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
-            .select("text_id", "text", "places"))
+    packed = docs.mapInArrow(pack, "doc_id long, text_id long, text binary, size long")
+    return (packed.join(chosen, "text_id").where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
+            .select("text_id", "text", "size", "places")
+            .mapInArrow(unpack, StructType([StructField("text_id", LongType()), StructField("text", StringType()),
+                                            chosen.schema["places"]])))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cdrscope.llm.anchors import run_length, suspects, with_text_ids
+from cdrscope.llm.anchors import anchors, run_length, suspects, with_text_ids
 from cdrscope.llm.tables import read
 from cdrscope.llm.text import mix, run_hashes, slices, word_hashes
 
@@ -53,25 +53,29 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     named = with_text_ids(docs)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The run at each anchor, the words to its right, then those to the left, as sortable bytes."""
+        """The run at each anchor, the words to its right, then those to the left, as sortable bytes.
+
+        Only words of passages that have this anchor count; others are 0, like words beyond the text.
+        """
         for batch in batches:
             for rows in slices(batch, "text"):
                 counts, hashes = word_hashes(rows.column("text"))
                 # Half a hash per word keeps rows short; whole passages of them are as good as unique.
                 short = np.maximum((hashes >> np.uint64(32)).astype(np.uint32), 1)
-                runs = np.maximum(run_hashes(hashes, run)[:, None].view(np.uint32), 1)
+                anchor, runs, fewest, most = anchors(counts, hashes, min_words)
+                runs = np.maximum(runs[:, None].view(np.uint32), 1)
                 ends = np.cumsum(counts)
                 places = rows.column("places")
                 size = np.diff(places.offsets.to_numpy())
                 at = places.flatten().field("at").to_numpy()
-                end = np.repeat(ends, size)
                 first = np.repeat(ends - counts, size)
                 for low in range(0, len(at), 4096):
                     part = slice(low, low + 4096)
                     word = (first[part] + at[part])[:, None]
                     index = np.concatenate([word + np.arange(run, min_words), word - 1 - np.arange(left)], axis=1)
-                    inside = (index < end[part, None]) & (index >= first[part, None])
-                    suffix = np.concatenate([runs[word[:, 0]], np.where(inside, short[np.where(inside, index, 0)], 0)],
+                    number = np.searchsorted(anchor, word[:, 0])
+                    inside = (index < word + min_words - fewest[number, None]) & (index >= word - most[number, None])
+                    suffix = np.concatenate([runs[number], np.where(inside, short[np.where(inside, index, 0)], 0)],
                                             axis=1).astype(">u4")
                     yield pa.record_batch({
                         "text_id": rows.column("text_id").take(pa.array(np.repeat(np.arange(len(size)), size)[part])),
@@ -124,8 +128,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 .repartitionByRange(*order).sortWithinPartitions(*order)
                 .mapInArrow(compare, "text_id long, start int, end int, passage long").checkpoint())
     single = compared.where("passage is not null")
-    place = F.struct("text_id", "start")
-    again = single.groupBy("passage").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+    # Each passage has one anchor, so it is named once per place.
+    again = single.groupBy("passage").count().where("count > 1").select("passage")
     found = (compared.where("passage is null").drop("passage")
              .union(single.join(again, "passage").select("text_id", "start", "end")).distinct())
     # Join what overlaps within a text.

@@ -56,6 +56,27 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = end
 
 
+def compress(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each text on its own as compressed bytes, and its size in UTF-8; whole texts shrink more than shuffle blocks."""
+    content, offsets = buffers(texts)
+    codec = pa.Codec("zstd", compression_level=1)
+    return pa.array([codec.compress(content[start:end], asbytes=True) for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist())],
+                    pa.binary()), np.diff(offsets)
+
+
+def decompress(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows of ``batch`` with their texts (columns text and size, see :func:`compress`), about ``limit`` bytes at a time."""
+    codec, size = pa.Codec("zstd"), batch.column("size").to_numpy()
+    start = 0
+    while start < batch.num_rows:
+        end = start + max(1, int(np.searchsorted(np.cumsum(size[start:]), limit, side="right")))
+        rows = batch.slice(start, end - start)
+        texts = [codec.decompress(packed, int(length), asbytes=True) if length else b""
+                 for packed, length in zip(rows.column("text").to_pylist(), size[start:end])]
+        yield rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
+        start = end
+
+
 def _blank_table(blanks: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[np.frombuffer(blanks, np.uint8)] = True
