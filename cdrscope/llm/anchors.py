@@ -105,11 +105,12 @@ def suspects(docs: DataFrame, length: int) -> DataFrame:
     # Stored, the groups are worked out once, and Spark can split the join below at a run that very many texts hold.
     groups = (found.groupBy("run").agg(F.count("*").alias("n"), F.min("text_id").alias("group")).where("n > 1")
               .checkpoint())
-    places = found.join(groups.drop("n"), "run")
     blocks = (groups.groupBy("group").agg(F.sum("n").alias("n"))
               .select("group", F.ceil(F.col("n") / BLOCK_ANCHORS).cast("int").alias("blocks")).where("blocks > 1"))
-    by_text = (places.join(blocks, "group", "left").groupBy("text_id")
-               .agg(F.collect_set(F.struct("at", "group", F.coalesce("blocks", F.lit(1)).alias("blocks"))).alias("places")))
+    # Blocks are joined to runs, not places: a common run has one row here.
+    sized = groups.join(blocks, "group", "left").select("run", "group", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    by_text = (found.join(sized, "run").groupBy("text_id")
+               .agg(F.collect_set(F.struct("at", "group", "blocks")).alias("places")))
     first = docs.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("first"))
     chosen = by_text.join(first, "text_id")
     packed = docs.mapInArrow(pack, "doc_id long, text_id long, text binary, size long")
