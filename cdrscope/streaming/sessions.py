@@ -11,14 +11,16 @@ are published.  The state holds one small row per session, is checkpointed
 with the query, and never times out (a closed session must remember its
 close, or a late start would reopen it).
 
-With the RocksDB state store (the default of :func:`cdrscope.session.build_session`)
-sessions are handled in hash buckets with a map state per bucket, so Python
-runs once per bucket and batch; other state stores fall back to one call
+With the RocksDB state store (used unless the session names another one)
+sessions are handled in hash buckets, so Python runs once per bucket and batch,
+and are stored many at a time; other state stores fall back to one call
 per session.  Everything else is built-in aggregation.
 """
 
 from __future__ import annotations
 
+import itertools
+import json
 import sys
 from collections.abc import Iterator
 
@@ -31,7 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cdrscope.functions import bucket_end_millis
-from cdrscope.session import ship_package, uses_rocksdb
+from cdrscope.session import rocksdb_state, ship_package, uses_rocksdb
 from cdrscope.streaming.batches import start_writer, state_buckets
 from cdrscope.operators import topology
 from cdrscope.sources import sinks
@@ -45,6 +47,8 @@ DELTA_SCHEMA = "bras string, dslam string, delta int, seen long"
 STATE_SCHEMA = ("ts long, not_start boolean, nas_port long, bras string, dslam string, "
                 "is_open boolean")
 _MIN_LONG = -(2 ** 63)
+# Parts that the stored sessions of a hash bucket are divided into.
+CHUNKS = 256
 
 
 def _order_key(ts, not_start, nas_port, bras):
@@ -83,40 +87,42 @@ def session_deltas(session_id: tuple, batches: Iterator[pd.DataFrame],
 
 
 class SessionBucketProcessor(StatefulProcessor):
-    """State handler for a bucket of sessions, with one map entry per session.
+    """State handler for a bucket of sessions, stored in ``CHUNKS`` map entries.
 
     Each call receives the batch's records of one hash bucket of session
     ids; it keeps only each session's best record of the batch (vectorised
     in pandas), compares it with the session's stored deciding record and
-    emits the deltas.  The map state is keyed by session id, so the state
-    store reads and writes only the sessions present in the batch.
+    emits the deltas.  Each map entry is a JSON object with the sessions of one
+    chunk: a call to the state store costs far more than a session, so a large
+    batch needs few calls, and a small one touches a small part of the state.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sessions = handle.getMapState("sessions", "session_id string", STATE_SCHEMA)
+        self.chunks = handle.getMapState("session_chunks", "chunk int", "sessions string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         # Reduced one by one, so a bucket's records of a batch are never held together.
         frames = [self._latest(pdf) for pdf in rows if not pdf.empty]
         if not frames:
             return
-        best = self._latest(pd.concat(frames, ignore_index=True))
+        best = self._latest(pd.concat(frames, ignore_index=True)).sort_values("chunk", kind="stable")
+        rows = zip(*(best[name].tolist() for name in (
+            "chunk", "session_id", "ts", "not_start", "_port", "_bras", "bras", "dslam", "is_open")))
         out = []
-        for sid, ts, not_start, port, bras_key, bras, dslam, is_open in zip(
-                best["session_id"].tolist(), best["ts"].tolist(), best["not_start"].tolist(),
-                best["_port"].tolist(), best["_bras"].tolist(), best["bras"].tolist(),
-                best["dslam"].tolist(), best["is_open"].tolist()):
-            new_key = (int(ts), bool(not_start), int(port), bras_key)
-            old = self.sessions.getValue((sid,))
-            if old is not None:
-                if new_key <= _order_key(old[0], old[1], old[2], old[3]):
-                    continue
-                if old[5]:
-                    out.append((old[3], old[4], -1, new_key[0]))
-            out.append((bras, dslam, int(is_open), new_key[0]))
-            self.sessions.updateValue((sid,), (new_key[0], new_key[1],
-                                               None if port == _MIN_LONG else new_key[2],
-                                               bras, dslam, bool(is_open)))
+        for chunk, sessions in itertools.groupby(rows, key=lambda row: row[0]):
+            stored = self.chunks.getValue((chunk,))
+            known = json.loads(stored[0]) if stored else {}
+            for _, session, *record in sessions:
+                # The first four values decide, then come the place and whether the session is open there.
+                old = known.get(session)
+                if old is not None:
+                    if record[:4] <= old[:4]:
+                        continue
+                    if old[6]:
+                        out.append((old[4], old[5], -1, record[0]))
+                out.append((*record[4:6], int(record[6]), record[0]))
+                known[session] = record
+            self.chunks.updateValue((chunk,), (json.dumps(known),))
         if out:
             yield _delta_frame(out)
 
@@ -160,6 +166,7 @@ def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame
         if buckets is None:
             buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         bucketed = keyed.withColumn("bucket", F.pmod(F.xxhash64("session_id"), F.lit(int(buckets))))
+        bucketed = bucketed.withColumn("chunk", F.pmod(F.xxhash64("session_id", F.lit(0)), F.lit(CHUNKS)).cast("int"))
         return bucketed.groupBy("bucket").transformWithStateInPandas(
             SessionBucketProcessor(), DELTA_SCHEMA, "append", "None")
     return keyed.groupBy("session_id").applyInPandasWithState(
@@ -207,7 +214,8 @@ def start_session_counts(records: DataFrame, out_path: str, checkpoint: str,
     writer = (stream_session_counts(records, by, buckets).writeStream.outputMode("complete")
               .foreachBatch(PublishCounts(out_path, bucket_seconds, echo))
               .option("checkpointLocation", checkpoint))
-    return start_writer(writer, available_now, processing_seconds)
+    with rocksdb_state(records.sparkSession):
+        return start_writer(writer, available_now, processing_seconds)
 
 
 def read_counts(spark: SparkSession, out_path: str) -> DataFrame:
