@@ -144,6 +144,15 @@ def session_count_history(records: DataFrame, bucket_seconds: int = 120,
                   .select("session_id", "time_millis",
                           *[F.col(f"r.{c}").alias(c) for c in by],
                           F.coalesce(F.col("r.state") == "A", F.lit(False)).alias("is_open")))
+    return counts_over_time(count_changes(per_bucket, by), bucketed.agg(F.max("time_millis")).scalar(), step, by)
+
+
+def count_changes(per_bucket: DataFrame, by: tuple[str, ...] = ("bras", "dslam")) -> DataFrame:
+    """Changes of the open-session counts (time_millis, ``by``, delta).
+
+    ``per_bucket`` has each session's deciding record in every bucket with records
+    of it: session_id, time_millis, ``by``, is_open.
+    """
     by_session = Window.partitionBy("session_id").orderBy("time_millis")
     with_prev = per_bucket.select(
         "time_millis", *by, "is_open",
@@ -154,11 +163,10 @@ def session_count_history(records: DataFrame, bucket_seconds: int = 120,
     plus = changes.filter("is_open").select("time_millis", *by, F.lit(1).alias("delta"))
     minus = changes.filter("prev_open").select(
         "time_millis", *[F.col(f"prev_{c}").alias(c) for c in by], F.lit(-1).alias("delta"))
-    deltas = (plus.unionByName(minus)
-              .groupBy("time_millis", *by)
-              .agg(F.sum("delta").alias("delta"))
-              .filter(F.col("delta") != 0))
-    return counts_over_time(deltas, bucketed.agg(F.max("time_millis")).scalar(), step, by)
+    return (plus.unionByName(minus)
+            .groupBy("time_millis", *by)
+            .agg(F.sum("delta").alias("delta"))
+            .filter(F.col("delta") != 0))
 
 
 def counts_over_time(deltas: DataFrame, last: Column, step: int, by: tuple[str, ...] = ("bras", "dslam")) -> DataFrame:

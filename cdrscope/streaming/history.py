@@ -2,11 +2,11 @@
 
 1. A bucket closes when the watermark passes its end.  Built-in aggregation
    then gives the deciding record of every session with records in it.
-2. A state handler remembers where each open session is and turns every change
-   into ``-1`` for the element it leaves and ``+1`` for the element it is open on.
-   Closed sessions need no memory: their records can only fall into later buckets.
-3. Each batch adds the changes to the counts of the last closed bucket, carries
-   them through quiet buckets and appends the rows to the history.
+2. Each batch adds the sessions that were open at the end of the last closed bucket,
+   so every change of place is known, and works out the counts like the batch job.
+3. The rows of newly closed buckets are appended to the history, and the sessions
+   that are open now are kept for the next batch.  Closed sessions need no memory:
+   their records can only fall into later buckets.
 
 A bucket is written once, together with the quiet ones before it.  Records later
 than ``allowed_lateness`` don't count.
@@ -15,135 +15,76 @@ than ``allowed_lateness`` don't count.
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from cdrscope.operators.sessions import counts_over_time
+from cdrscope.operators.sessions import count_changes, counts_over_time
 from cdrscope.session import ship_package
 from cdrscope.sources.sinks import read_table
-from cdrscope.streaming.batches import CarriedTable, HistoryWriter, start_writer, state_buckets
+from cdrscope.streaming.batches import CarriedTable, HistoryWriter, start_writer
 from cdrscope.streaming.counters import DEFAULT_LATENESS, traffic
 
-# State handlers are shipped to Python workers by value (see sessions).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 COLUMNS = ["time_millis", "bras", "dslam", "sessions"]
-CHANGE_SCHEMA = "time_millis long, bras string, dslam string, delta int"
+PLACE_SCHEMA = "session_id string, time_millis long, bras string, dslam string, is_open boolean"
 HISTORY_TABLE = "session_history"
 
 
-class PlaceProcessor(StatefulProcessor):
-    """State handler: changes of place for a hash bucket of sessions.
-
-    The map state has the element of each open session.  Every call also gives one
-    row with a change of 0, which tells the latest bucket that held records.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.places = handle.getMapState("places", "session_id string", "bras string, dslam string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [pdf for pdf in rows if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["session_id", "time_millis"], kind="stable")
-        changes = [(int(pdf["time_millis"].max()), None, None, 0)]
-        current, place = None, None
-        for session, time, bras, dslam, is_open in zip(*(pdf[c].tolist() for c in (
-                "session_id", "time_millis", "bras", "dslam", "is_open"))):
-            if session != current:
-                self._keep(current, place)
-                current, place = session, self.places.getValue((session,))
-                place = place and tuple(place)
-            new = (bras, dslam) if is_open else None
-            if new != place:
-                changes += [(time, *place, -1)] if place else []
-                changes += [(time, *new, 1)] if new else []
-                place = new
-        self._keep(current, place)
-        yield pd.DataFrame(changes, columns=["time_millis", "bras", "dslam", "delta"]).astype({"delta": "int32"})
-
-    def _keep(self, session: str | None, place: tuple | None) -> None:
-        if session is None:
-            return
-        if place:
-            self.places.updateValue((session,), place)
-        elif self.places.containsKey((session,)):
-            self.places.removeKey((session,))
-
-    def close(self) -> None:
-        pass
-
-
-def stream_place_changes(records: DataFrame, bucket_seconds: int = 120, allowed_lateness: str = DEFAULT_LATENESS,
-                         buckets: int | None = None) -> DataFrame:
-    """Changes of the open-session counts, by closed bucket: time_millis, bras, dslam, delta."""
+def stream_places(records: DataFrame, bucket_seconds: int = 120, allowed_lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Where each session with records in a closed bucket was at its end, and whether it was open."""
     deciding = F.struct("last_update", (F.col("state") != "A").alias("not_start"), "nas_port", "bras", "dslam", "state")
-    latest = (traffic(records.filter(F.col("session_id").isNotNull() | F.col("bras").isNull()), allowed_lateness)
-              .groupBy(F.window("last_update", f"{int(bucket_seconds)} seconds").alias("bucket"), "session_id")
-              .agg(F.max(deciding).alias("r"))
-              .select(F.unix_millis("bucket.end").alias("time_millis"), "session_id", "r.bras", "r.dslam",
-                      F.coalesce(F.col("r.state") == "A", F.lit(False)).alias("is_open")))
-    buckets = buckets or 4 * int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = latest.withColumn("session_bucket", F.pmod(F.xxhash64("session_id"), F.lit(int(buckets))))
-    return keyed.groupBy("session_bucket").transformWithStateInPandas(PlaceProcessor(), CHANGE_SCHEMA, "append", "None")
+    return (traffic(records.filter(F.col("session_id").isNotNull() | F.col("bras").isNull()), allowed_lateness)
+            .groupBy(F.window("last_update", f"{int(bucket_seconds)} seconds").alias("bucket"), "session_id")
+            .agg(F.max(deciding).alias("r"))
+            .select("session_id", F.unix_millis("bucket.end").alias("time_millis"), "r.bras", "r.dslam",
+                    F.coalesce(F.col("r.state") == "A", F.lit(False)).alias("is_open")))
 
 
 class SessionHistoryStep:
-    """``foreachBatch`` step: changes of closed buckets to rows of the history."""
+    """``foreachBatch`` step: the places of sessions in closed buckets to rows of the history."""
 
     def __init__(self, out_dir: str, bucket_seconds: int = 120):
         self.step = int(bucket_seconds) * 1000
-        self.latest = CarriedTable(os.path.join(out_dir, "latest_counts"))
+        self.open = CarriedTable(os.path.join(out_dir, "open_sessions"))
         self.writer = HistoryWriter(os.path.join(out_dir, HISTORY_TABLE))
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+    def __call__(self, places: DataFrame, batch_id: int) -> None:
         # Used for the latest bucket, the history and the next batch; keep it rather than run its plan again.
-        changes = changes.persist()
+        places = places.persist()
         try:
-            self._process(changes, batch_id)
+            self._process(places, batch_id)
         finally:
-            changes.unpersist()
+            places.unpersist()
 
-    def _process(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        # The counts of the last closed bucket, and one row without an element that tells its time.
-        before = self.latest.read(spark, batch_id)
+    def _process(self, places: DataFrame, batch_id: int) -> None:
+        spark = places.sparkSession
+        # The sessions open at the end of the last closed bucket, and one row without a session that tells its time.
+        before = self.open.read(spark, batch_id)
         if before is None:
-            before = spark.createDataFrame([], "time_millis long, bras string, dslam string, sessions long")
+            before = spark.createDataFrame([], PLACE_SCHEMA)
         since = before.agg(F.max("time_millis")).first()[0]
-        last = changes.agg(F.max("time_millis")).first()[0]
+        last = places.agg(F.max("time_millis")).first()[0]
         if last is None:
-            self.latest.write(before, batch_id)
+            self.open.write(before, batch_id)
             return
-        deltas = (changes.select("time_millis", "bras", "dslam", F.col("delta").cast("long"))
-                  .unionByName(before.withColumnRenamed("sessions", "delta")).filter(F.col("bras").isNotNull())
-                  .groupBy("time_millis", "bras", "dslam").agg(F.sum("delta").alias("delta")).filter("delta <> 0"))
-        counts = counts_over_time(deltas, F.lit(last), self.step)
+        known = places.unionByName(before.filter(F.col("session_id").isNotNull()))
+        counts = counts_over_time(count_changes(known), F.lit(last), self.step)
         self.writer(counts.filter(F.col("time_millis") > F.lit(since or 0)).select(*COLUMNS), batch_id)
-        mark = spark.range(1).select(F.lit(last).alias("time_millis"), *(F.lit(None).cast("string").alias(c) for c in ("bras", "dslam")),
-                                     F.lit(0).cast("long").alias("sessions"))
-        self.latest.write(counts.filter(F.col("time_millis") == last).select(*COLUMNS).unionByName(mark), batch_id)
+        place = F.struct("bras", "dslam", "is_open")
+        still_open = (known.groupBy("session_id").agg(F.max_by(place, "time_millis").alias("r")).filter("r.is_open")
+                      .select("session_id", F.lit(last).cast("long").alias("time_millis"), "r.*"))
+        mark = spark.range(1).select(F.lit(None).cast("string").alias("session_id"), F.lit(last).cast("long").alias("time_millis"),
+                                     *(F.lit(None).cast("string").alias(c) for c in ("bras", "dslam")), F.lit(False).alias("is_open"))
+        self.open.write(still_open.unionByName(mark), batch_id)
 
 
 def start_session_history(records: DataFrame, out_dir: str, checkpoint: str, bucket_seconds: int = 120,
                           allowed_lateness: str = DEFAULT_LATENESS, available_now: bool = True,
                           processing_seconds: int | None = None) -> StreamingQuery:
-    """Append the open-session counts of every closed bucket to ``<out_dir>/session_history``.
-
-    Needs the RocksDB state store.
-    """
-    spark = records.sparkSession
-    ship_package(spark)
-    changes = stream_place_changes(records, bucket_seconds, allowed_lateness, state_buckets(spark, checkpoint))
-    writer = (changes.writeStream.outputMode("append").foreachBatch(SessionHistoryStep(out_dir, bucket_seconds))
+    """Append the open-session counts of every closed bucket to ``<out_dir>/session_history``."""
+    ship_package(records.sparkSession)
+    writer = (stream_places(records, bucket_seconds, allowed_lateness).writeStream.outputMode("append").foreachBatch(SessionHistoryStep(out_dir, bucket_seconds))
               .option("checkpointLocation", checkpoint))
     return start_writer(writer, available_now, processing_seconds)
 
