@@ -1,8 +1,9 @@
 """Live session tracking that starts from the sessions already known.
 
 A live job that starts from nothing doesn't know the sessions opened before it.
-Here the deciding records of all earlier sessions are stored once, by a batch job,
-and become the live job's first state; after that only new records are read.  The
+Here the deciding records of all earlier sessions are stored once, by a batch job.
+The live job reads them once, next to the new records, and keeps each session's
+deciding record of both.  The
 open sessions are listed from the state that the job keeps in its checkpoint, so
 listing them reads neither records nor any table.
 
@@ -12,29 +13,20 @@ one.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from cdrscope.operators.topology import topology_enrich
-from cdrscope.session import ship_package
+from cdrscope.session import rocksdb_state
+from cdrscope.sources.lines import MAX_FILE_AGE
 from cdrscope.sources.sinks import replace_table
-from cdrscope.streaming.batches import start_writer, state_buckets
-
-# State handlers are shipped to Python workers by value (see sessions).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cdrscope.streaming.batches import start_writer
 
 # A session's record with the greatest values, in this order, decides; null is smallest.
 DECIDING = ["ts", "not_start", "nas_port", "bras", "phone", "user_ip", "last_server"]
-RECORD_SCHEMA = ("ts long, not_start boolean, nas_port long, bras string, phone string, user_ip string, "
-                 "last_server string, dslam string")
-STATE_NAME = "sessions"
+KNOWN_SCHEMA = ("session_id string, ts long, not_start boolean, nas_port long, bras string, phone string, user_ip string, "
+                "last_server string, dslam string")
 
 
 def session_records(records: DataFrame) -> DataFrame:
@@ -52,71 +44,27 @@ def store_known_sessions(records: DataFrame, path: str) -> None:
     replace_table(latest, path)
 
 
-class KnownSessionProcessor(StatefulProcessor):
-    """State handler: the deciding record of each session in a hash bucket.
-
-    ``carried_over`` says that all of the session's records came with the first state.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sessions = handle.getMapState(STATE_NAME, "session_id string", RECORD_SCHEMA + ", carried_over boolean")
-
-    @staticmethod
-    def _rows(pdf: pd.DataFrame) -> Iterator[tuple[str, tuple]]:
-        columns = [pdf[name].astype(object).where(pdf[name].notna(), None).tolist() for name in [*DECIDING, "dslam"]]
-        for session, *record in zip(pdf["session_id"].tolist(), *columns):
-            record[0], record[1] = int(record[0]), bool(record[1])
-            record[2] = None if record[2] is None else int(record[2])
-            yield session, tuple(record)
-
-    @staticmethod
-    def _order(record: tuple) -> tuple:
-        return tuple((value is not None, value) for value in record[:len(DECIDING)])
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        for session, record in self._rows(initialState):
-            self.sessions.updateValue((session,), (*record, True))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        latest: dict[str, tuple] = {}
-        for pdf in rows:
-            for session, record in self._rows(pdf):
-                if session not in latest or self._order(record) > self._order(latest[session]):
-                    latest[session] = record
-        for session, record in latest.items():
-            known = self.sessions.getValue((session,))
-            if known is not None and self._order(tuple(known)) > self._order(record):
-                record = tuple(known)[:-1]
-            self.sessions.updateValue((session,), (*record, False))
-        yield pd.DataFrame({"sessions": [len(latest)]})
-
-    def close(self) -> None:
-        pass
-
-
 def start_from_known_sessions(records: DataFrame, known_path: str, checkpoint: str, available_now: bool = True,
                               processing_seconds: int | None = None) -> StreamingQuery:
     """Track the sessions of a record stream, starting from those stored at ``known_path``.
 
     The stored sessions are taken over when ``checkpoint`` is new; a restart goes on
-    from the checkpoint.  Needs the RocksDB state store.
+    from the checkpoint.  ``carried_over`` says that all of a session's records were stored there.
     """
     spark = records.sparkSession
-    ship_package(spark)
-    buckets = state_buckets(spark, checkpoint)
-
-    def by_bucket(df: DataFrame):
-        return df.withColumn("bucket", F.pmod(F.xxhash64("session_id"), F.lit(buckets))).groupBy("bucket")
-
-    changed = by_bucket(session_records(records)).transformWithStateInPandas(
-        KnownSessionProcessor(), "sessions long", "append", "None", initialState=by_bucket(spark.read.parquet(known_path)))
-    writer = changed.writeStream.outputMode("append").format("noop").option("checkpointLocation", checkpoint)
-    return start_writer(writer, available_now, processing_seconds)
+    known = spark.readStream.schema(KNOWN_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(known_path)
+    latest = (known.withColumn("carried_over", F.lit(True))
+              .unionByName(session_records(records).withColumn("carried_over", F.lit(False)))
+              .groupBy("session_id").agg(F.max(F.struct(*DECIDING, "dslam")), F.min("carried_over")))
+    writer = latest.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    with rocksdb_state(spark):
+        return start_writer(writer, available_now, processing_seconds)
 
 
 def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every open session, from the state that the job last saved in ``checkpoint``."""
-    state = (spark.read.format("statestore").option("stateVarName", STATE_NAME).load(checkpoint)
-             .select("user_map_key.session_id", "user_map_value.*"))
+    # The state has a value for each aggregate, named after its function.
+    state = (spark.read.format("statestore").load(checkpoint)
+             .select("key.session_id", "value.max.*", F.col("value.min").alias("carried_over")))
     return state.filter(~F.col("not_start")).select(
         "session_id", "phone", "user_ip", "bras", "dslam", "last_server", "carried_over")
