@@ -13,8 +13,8 @@ close, or a late start would reopen it).
 
 With the RocksDB state store (used unless the session names another one)
 sessions are handled in hash buckets, so Python runs once per bucket and batch,
-and are stored many at a time; other state stores fall back to one call
-per session.  Everything else is built-in aggregation.
+get their records many to a row, and are stored many at a time; other state
+stores fall back to one call per session.  Everything else is built-in aggregation.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +51,10 @@ STATE_SCHEMA = ("ts long, not_start boolean, nas_port long, bras string, dslam s
 _MIN_LONG = -(2 ** 63)
 # Parts that the stored sessions of a hash bucket are divided into.
 CHUNKS = 256
+# What the handler of a hash bucket gets of each record, and how many records share a row at most.
+RECORD_FIELDS = pa.schema([("session_id", pa.string()), ("ts", pa.int64()), ("not_start", pa.bool_()), ("nas_port", pa.int64()),
+                           ("bras", pa.string()), ("dslam", pa.string()), ("is_open", pa.bool_()), ("chunk", pa.int32())])
+RECORDS_PER_ROW = 100
 
 
 def _order_key(ts, not_start, nas_port, bras):
@@ -137,6 +143,40 @@ class SessionBucketProcessor(StatefulProcessor):
         pass
 
 
+class PackedBucketProcessor(SessionBucketProcessor):
+    """:class:`SessionBucketProcessor` for the rows of :func:`pack_records`."""
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        return super().handleInputRows(key, self._records(rows), timerValues)
+
+    @staticmethod
+    def _records(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A hundred rows at a time, so a bucket's records of a batch are never held together.
+        for pdf in rows:
+            for packed in itertools.batched(pdf["records"], 100):
+                batches = [pa.ipc.read_record_batch(pa.py_buffer(part), RECORD_FIELDS) for part in packed]
+                yield pa.Table.from_batches(batches).to_pandas()
+
+
+def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``(bucket, records)`` with up to ``RECORDS_PER_ROW`` records of a hash bucket each.
+
+    Handing a row to a state handler costs several times what the handler does with a record.
+    """
+    for batch in batches:
+        order = np.argsort(batch.column("bucket").to_numpy(), kind="stable")
+        buckets = batch.column("bucket").to_numpy()[order]
+        records = pa.RecordBatch.from_arrays(
+            [batch.column(field.name).cast(field.type) for field in RECORD_FIELDS], schema=RECORD_FIELDS).take(pa.array(order))
+        starts = np.flatnonzero(np.diff(buckets, prepend=-1)).tolist()
+        parts = [(first, min(first + RECORDS_PER_ROW, end)) for start, end in itertools.pairwise([*starts, len(buckets)])
+                 for first in range(start, end, RECORDS_PER_ROW)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([buckets[first] for first, _ in parts], pa.int64()),
+             pa.array([records.slice(first, end - first).serialize().to_pybytes() for first, end in parts], pa.binary())],
+            names=["bucket", "records"])
+
+
 def _delta_frame(rows: list[tuple]) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=["bras", "dslam", "delta", "seen"])
     out["delta"] = out["delta"].astype("int32")
@@ -151,7 +191,7 @@ def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame
 
     With the RocksDB state store, sessions are grouped into hash buckets
     (``buckets``, by default four per shuffle partition) handled by
-    :class:`SessionBucketProcessor`, so Python runs once per bucket and
+    :class:`PackedBucketProcessor`, so Python runs once per bucket and
     batch.  Otherwise :func:`session_deltas` runs once per session.
     """
     enriched = topology.topology_enrich(records.filter(F.col("session_id").isNotNull()))
@@ -167,8 +207,8 @@ def session_changes(records: DataFrame, buckets: int | None = None) -> DataFrame
             buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         bucketed = keyed.withColumn("bucket", F.pmod(F.xxhash64("session_id"), F.lit(int(buckets))))
         bucketed = bucketed.withColumn("chunk", F.pmod(F.xxhash64("session_id", F.lit(0)), F.lit(CHUNKS)).cast("int"))
-        return bucketed.groupBy("bucket").transformWithStateInPandas(
-            SessionBucketProcessor(), DELTA_SCHEMA, "append", "None")
+        return bucketed.mapInArrow(pack_records, "bucket long, records binary").groupBy("bucket").transformWithStateInPandas(
+            PackedBucketProcessor(), DELTA_SCHEMA, "append", "None")
     return keyed.groupBy("session_id").applyInPandasWithState(
         session_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 

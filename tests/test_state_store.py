@@ -4,6 +4,7 @@ import datetime
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cdrscope.session import STATE_STORE
@@ -87,3 +88,17 @@ def test_many_sessions_need_few_calls_to_the_store():
     assert changes(3, "y", True) == {"x": -count, "y": count}
     assert changes(4, "y", False) == {"y": -count}
     assert handler.chunks.calls <= 2 * 4 * sessions.CHUNKS
+
+
+def test_many_records_reach_the_handler_in_few_rows():
+    count = 10_000
+    records = pd.DataFrame({"session_id": [f"s{n}" for n in range(count)], "ts": range(count), "not_start": [n % 3 == 0 for n in range(count)],
+                            "nas_port": pd.array([n % 5 or None for n in range(count)], "Int64"), "bras": [None if n % 7 == 0 else "10.0.0.1" for n in range(count)],
+                            "dslam": "x", "is_open": [n % 3 != 0 for n in range(count)], "chunk": 1, "bucket": [n * n % 24 for n in range(count)]})
+    batch = pa.RecordBatch.from_pandas(records, preserve_index=False)
+    rows = pd.concat(packed.to_pandas() for packed in sessions.pack_records(iter([batch, batch.slice(0, 0)])))
+    assert len(rows) <= count / sessions.RECORDS_PER_ROW + 24
+    for bucket, packed in rows.groupby("bucket"):
+        found = pd.concat(sessions.PackedBucketProcessor._records(iter([packed])))
+        expected = records[records["bucket"] == bucket].drop(columns="bucket")
+        assert pa.Table.from_pandas(found, sessions.RECORD_FIELDS, False) == pa.Table.from_pandas(expected, sessions.RECORD_FIELDS, False)
